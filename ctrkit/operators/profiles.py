@@ -429,8 +429,11 @@ def _totals() -> tuple[Column, Column]:
 def profile_buckets(docs: DataFrame) -> DataFrame:
     """Bucketed impression count, click count and click rate per document."""
     imp, clk = _totals()
-    return docs.select("snapshot_day", "uid", imp.alias("imp"), clk.alias("clk"),
-                       *_bucket_columns(imp, clk))
+    out = docs.select("snapshot_day", "uid", imp.alias("_imp"), clk.alias("_clk"),
+                      *_bucket_columns(imp, clk))
+    return out.select("snapshot_day", "uid", F.col("_imp").alias("imp"),
+                      F.col("_clk").alias("clk"), "u_imp_cnt_d90", "u_clk_cnt_d90",
+                      "u_ctr_d90")
 
 
 def token_column(dim: str, event: str) -> str:
