@@ -46,7 +46,7 @@ def _pack(cps: Column, start: int, count: int) -> Column:
 
 def _table_sum(cps: Column, table: tuple[int, ...]) -> Column:
     """sum cps[i] * table[i % 256] mod 2**32, reduced at every step."""
-    tab = F.array(*[F.lit(t).cast("long") for t in table])
+    tab = F.expr("array(" + ", ".join(f"{t}L" for t in table) + ")")
     return F.aggregate(
         cps, F.struct(F.lit(0).cast("long").alias("acc"),
                       F.lit(0).alias("i")),
