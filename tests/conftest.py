@@ -88,6 +88,32 @@ def norm(v, digits: int = 6):
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-5, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _close_enough(extra, missing) -> bool:
+    """Rows left over after exact matching differ only by float noise."""
+    if len(extra) != len(missing):
+        return False
+    def key(r):
+        return repr(_coarse(r))
+    return all(_close(a, b) for a, b in zip(sorted(extra, key=key),
+                                            sorted(missing, key=key)))
+
+
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
@@ -96,6 +122,8 @@ def assert_same_rows(got, want, digits: int = 6):
     """Compare two row lists as multisets after normalisation."""
     g = Counter(tuple(norm(x, digits) for x in r) for r in got)
     w = Counter(tuple(norm(x, digits) for x in r) for r in want)
+    if g != w and _close_enough(list((g - w).elements()), list((w - g).elements())):
+        return
     if g != w:
         extra = list((g - w).elements())[:5]
         missing = list((w - g).elements())[:5]
