@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctrkit.functions.cleaning import day_from_yyyymmdd
+from ctrkit.functions.cleaning import fill_strings as fill_text_columns
 from ctrkit.operators import profiles as PR
 from ctrkit.operators import samples as S
 from ctrkit.plans.sqltext import PARTITION_DAY
@@ -299,3 +300,23 @@ def write_profile_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "profile_snapshots")
     profile_store.write_snapshots(flat, root)
     return profile_store.read_snapshot_lines(spark, root)
+
+
+def build_profile_samples(spark: SparkSession, base_dir: str,
+                          min_rows: int = S.CTR_MIN_ROWS, k: int = PR.TOP_K,
+                          lag: int = 2) -> DataFrame:
+    """Profile samples: valid labelled traffic with the device's lagged profile.
+
+    Keeps labelled_log rows with a 0/1 click label and traffic type other
+    than '2', drops days with ``min_rows`` rows or fewer, parses prices to
+    float32 (-1.0 when unreadable), fills missing text with '_', and joins
+    each row to the profile features stored ``lag`` days before its day.
+    Rows without a profile get bucket '1' and all-padding arrays.
+    """
+    log = S.with_partition_day(read_table(spark, base_dir, "labelled_log"))
+    valid = S.apply_gate(S.filter_valid_traffic(log), "p_day", min_rows)
+    cleaned = fill_text_columns(S.coerce_prices(valid))
+    feats = profile_feature_rows(spark, base_dir, k)
+    joined = PR.join_lagged_profile(cleaned, feats, lag)
+    out = PR.fill_profile_defaults(joined.drop("profile_snapshot_day"), k)
+    return out.drop("isclick").withColumnRenamed("p_day", "sample_day")
