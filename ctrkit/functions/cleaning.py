@@ -21,8 +21,6 @@ _DIGITS = r"[0-9](?:_?[0-9])*"
 DECIMAL_PATTERN = (
     rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
 )
-# Non-finite spellings Python's float() accepts, in any case.
-SPECIAL_PATTERN = r"^(?i)[+-]?(?:nan|inf|infinity)$"
 
 
 def strip_outer(c: Column) -> Column:
@@ -30,6 +28,13 @@ def strip_outer(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def _special(t: Column, dtype: str) -> Column:
+    """NaN and signed infinities spelled as Python's ``float()`` accepts them."""
+    return (F.when(t.rlike(r"^(?i)[+-]?nan$"), F.lit(float("nan")).cast(dtype))
+            .when(t.rlike(r"^(?i)\+?(inf|infinity)$"), F.lit(float("inf")).cast(dtype))
+            .when(t.rlike(r"^(?i)-(inf|infinity)$"), F.lit(float("-inf")).cast(dtype)))
+
+
 def parse_number(c: Column, finite_only: bool = False) -> Column:
     """Parse text as a double the way Python's ``float()`` does, else NULL.
 
@@ -38,20 +43,17 @@ def parse_number(c: Column, finite_only: bool = False) -> Column:
     guard against both.
     """
     t = strip_outer(c)
-    is_decimal = t.rlike(DECIMAL_PATTERN)
-    cleaned = F.regexp_replace(t, "_", "")
-    value = F.when(is_decimal, cleaned.try_cast("double"))
-    if not finite_only:
-        value = value.when(t.rlike(SPECIAL_PATTERN), t.try_cast("double"))
-    return value
+    value = F.when(t.rlike(DECIMAL_PATTERN), F.regexp_replace(t, "_", "").try_cast("double"))
+    if finite_only:
+        return value
+    return F.coalesce(value, _special(t, "double"))
 
 
 def parse_float32(c: Column) -> Column:
     """Parse text as float32 (decimal literal, nan or inf), else NULL."""
     t = strip_outer(c)
-    cleaned = F.regexp_replace(t, "_", "")
-    return (F.when(t.rlike(DECIMAL_PATTERN), cleaned.try_cast("float"))
-            .when(t.rlike(SPECIAL_PATTERN), t.try_cast("float")))
+    value = F.when(t.rlike(DECIMAL_PATTERN), F.regexp_replace(t, "_", "").try_cast("float"))
+    return F.coalesce(value, _special(t, "float"))
 
 
 def coerce_float(c: Column, default: float = MISSING_FLOAT) -> Column:
