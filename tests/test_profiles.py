@@ -20,8 +20,8 @@ FLAT_SCHEMA = ("as_of date, deviceid string, event string, dim string, value str
 
 
 def _flat_rows(df):
-    return sorted((r.deviceid, r.event, r.dim, r.value, round(r.weight, 9), r.last_active)
-                  for r in df.collect())
+    return sorted(((r.deviceid, r.event, r.dim, r.value, round(r.weight, 9), r.last_active)
+                   for r in df.collect()), key=repr)
 
 
 def test_daily_step_worked_case(spark):
@@ -32,8 +32,8 @@ def test_daily_step_worked_case(spark):
                                     (d1, "d", "imp", "osv", "a", 1),
                                     (d1, "d", "imp", "osv", "b", 1)], COUNT_SCHEMA)
     got = _flat_rows(PR.advance_profile(prev, counts, d1))
-    assert got == [("d", "imp", None, None, 11.8, d1), ("d", "imp", "osv", "a", 10.8, d1),
-                   ("d", "imp", "osv", "b", 1.0, d1)]
+    assert got == sorted([("d", "imp", None, None, 11.8, d1), ("d", "imp", "osv", "a", 10.8, d1),
+                          ("d", "imp", "osv", "b", 1.0, d1)], key=repr)
 
 
 def test_zero_values_drop_only_where_both_sides_have_the_dim(spark):
