@@ -45,7 +45,8 @@ def parse_number(c: Column, finite_only: bool = False) -> Column:
     t = strip_outer(c)
     value = F.when(t.rlike(DECIMAL_PATTERN), F.regexp_replace(t, "_", "").try_cast("double"))
     if finite_only:
-        return value
+        # A decimal literal can still overflow to infinity (1e999).
+        return F.when(F.abs(value) != float("inf"), value)
     return F.coalesce(value, _special(t, "double"))
 
 

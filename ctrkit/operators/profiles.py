@@ -160,6 +160,10 @@ def nest_profiles(flat: DataFrame) -> DataFrame:
     one object per dim mapping value to weight.
     """
     keys = ["as_of", "deviceid", "event"]
+    # Rows repeating a key (two stored lines of one device) are added up:
+    # a JSON document holds each key once.
+    flat = flat.groupBy(*keys, "dim", "value").agg(F.sum("weight").alias("weight"),
+                                                   F.max("last_active").alias("last_active"))
     per_dim = (flat.where(F.col("dim").isNotNull())
                .groupBy(*keys, "dim")
                .agg(F.map_from_entries(F.collect_list(F.struct("value", "weight")))

@@ -395,3 +395,25 @@ def keep_most_recent(table: DataFrame, keep: int) -> DataFrame:
     on_cut = (table.where(F.col("last_seen") == F.lit(cutoff))
               .orderBy("id").limit(room))
     return newer.unionByName(on_cut)
+
+
+EVICT_EMBEDDINGS_SQL = _SQL_LINES + f"""
+, t AS (SELECT idx_date, unnest({_sql_tokens()}) AS token FROM good, meta, cb, rb
+        WHERE is_click IN ('0', '1')),
+s AS (SELECT token, max(strptime(idx_date, '%Y%m%d')::DATE) AS seen FROM t GROUP BY 1)
+SELECT e.id, e.token, greatest(e.last_seen, coalesce(s.seen, e.last_seen)) AS last_seen
+FROM embedding_state e LEFT JOIN s USING (token)
+"""
+
+LOOKUP_EMBEDDINGS_SQL = _SQL_LINES + f"""
+, t AS (SELECT row_number() OVER () AS rn, idx_date, requestid, {_sql_tokens()} AS toks
+        FROM good, meta, cb, rb),
+u AS (SELECT rn, idx_date, requestid, unnest(toks) AS token,
+             unnest(range(len(toks))) AS i FROM t),
+j AS (SELECT u.*, e.emb FROM u LEFT JOIN embedding_state e ON e.token = u.token)
+SELECT idx_date, requestid,
+       flatten(list(coalesce(emb, list_transform(range(9), lambda k: CAST(0 AS FLOAT)))
+                    ORDER BY i)) AS model_input,
+       CAST(count(emb) AS INTEGER) AS hits
+FROM j GROUP BY rn, idx_date, requestid
+"""

@@ -20,7 +20,7 @@ from ctrkit.operators import encoding as E
 from ctrkit.operators import metrics as M
 from ctrkit.operators import model as ML
 from ctrkit.plans.encoding import feature_spec
-from ctrkit.session import run_folder
+from ctrkit.session import checkpoint_root, run_folder
 from ctrkit.sources.tables import read_table
 
 KEYS = ["_rid", "idx_date", "requestid"]
@@ -53,12 +53,19 @@ class Trainer:
         self.n_slots = len(spec.slots)
         self.dense = ML.DenseState.init(self.n_slots * self.cfg.dim, self.cfg)
         self.shapes = [w.shape for w in self.dense.weights]
+        self._initial_table = table
         self.table = ML.start_table(table, self.cfg.dim)
         self.table_path = None
         self._k = 0
         self.trained: list[str] = []
         self._resume()
 
+    def reset(self) -> None:
+        """Back to the starting state (stored table, fresh dense weights)."""
+        self.dense = ML.DenseState.init(self.n_slots * self.cfg.dim, self.cfg)
+        self.table = ML.start_table(self._initial_table, self.cfg.dim)
+        self.table_path = None
+
     # ---- persistence
     def _persist_table(self, table: DataFrame, name: str) -> DataFrame:
         path = f"{self.state}/work/{name}"
@@ -90,15 +97,20 @@ class Trainer:
         days = sorted(r[0] for r in saved.select("day").distinct().collect())
         if not days:
             return
-        last = days[-1]
-        rows = {r["kind"]: r for r in saved.where(F.col("day") == last).collect()}
+        self.load_day(days[-1], saved)
+        self.trained = days
+
+    def load_day(self, day: str, saved: DataFrame | None = None) -> None:
+        """Restore the model as it was saved after training ``day``."""
+        saved = saved if saved is not None else self.spark.read.parquet(f"{self.state}/dense")
+        rows = {r["kind"]: r for r in saved.where(F.col("day") == day).collect()}
         for kind, attr in (("w", "weights"), ("m", "m"), ("v", "v")):
             flat = np.frombuffer(rows[kind]["blob"], dtype=np.float32)
             setattr(self.dense, attr, ML.unflatten(flat, self.shapes))
         self.dense.step = int(rows["w"]["step"])
         self.table_path = rows["w"]["table_path"]
-        self.table = self.spark.read.parquet(self.table_path) if self.table_path else self.table
-        self.trained = days
+        if self.table_path:
+            self.table = self.spark.read.parquet(self.table_path)
 
     # ---- training
     def train_day(self, rows: DataFrame, day: str, n: int | None = None) -> None:
@@ -171,19 +183,54 @@ def _days(rows: DataFrame) -> list[str]:
     return sorted(r[0] for r in rows.select("idx_date").distinct().collect())
 
 
+def model_store(spark: SparkSession, base_dir: str, cfg: ML.ModelConfig) -> str:
+    """The shared folder of the model trained on these tables with ``cfg``.
+
+    Trained days are checkpointed there, so scoring, evaluation and slot
+    ranking reuse the days already trained instead of training them again.
+    Day partitions of the inputs are taken as immutable once written.
+    """
+    import hashlib
+    files = sorted(read_table(spark, base_dir, "packed_samples").inputFiles()
+                   + read_table(spark, base_dir, "embedding_state").inputFiles())
+    key = hashlib.sha1(repr((files, sorted(vars(cfg).items()))).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/click_model/{key}"
+
+
 def _setup(spark: SparkSession, base_dir: str, job: str, cfg: ML.ModelConfig | None = None):
+    cfg = cfg or ML.ModelConfig()
     spec = feature_spec(spark, base_dir)
-    root = run_folder(spark, job)
-    rows = training_rows(spark, base_dir, spec, f"{root}/rows")
+    store = model_store(spark, base_dir, cfg)
+    try:
+        rows = spark.read.parquet(f"{store}/rows").withColumn(
+            "idx_date", F.col("idx_date").cast("string"))
+    except Exception:  # first use of this store
+        rows = training_rows(spark, base_dir, spec, f"{store}/rows")
     table = read_table(spark, base_dir, "embedding_state").select("token", "emb", "last_seen")
-    trainer = Trainer(spark, spec, table, f"{root}/state", cfg)
-    return spec, root, rows, trainer
+    trainer = Trainer(spark, spec, table, f"{store}/state", cfg)
+    return spec, run_folder(spark, job), rows, trainer
 
 
 def train_through(trainer: Trainer, rows: DataFrame, days: list[str],
                   counts: dict[str, int] | None = None) -> None:
+    """Bring the model to the state after the last of ``days`` (in order).
+
+    Days already saved are not trained again; the model is restored to the
+    saved state of the day before the first one still to train.
+    """
+    if not days:
+        return
+    todo = [d for d in days if d not in trainer.trained]
+    if not todo:
+        trainer.load_day(days[-1])
+        return
+    before = [d for d in trainer.trained if d < todo[0]]
+    if before:
+        trainer.load_day(max(before))
+    elif trainer.trained:
+        trainer.reset()
     counts = counts if counts is not None else day_counts(rows)
-    for d in days:
+    for d in todo:
         trainer.train_day(rows.where(F.col("idx_date") == d), d, counts.get(d, 0))
 
 

@@ -242,15 +242,6 @@ def merge_profiles(spark: SparkSession, base_dir: str, a: str | None = None,
                              dt.datetime.strptime(later, "%Y%m%d").date())
 
 
-EXPIRE_PROFILES_SQL_TEMPLATE = _GOOD_LINES + """
-SELECT snapshot_day, uid AS deviceid, max({time}) AS time_s FROM g
-WHERE snapshot_day = '{day}' GROUP BY 1, 2
-HAVING max({time}) <= 0
-    OR date_diff('day', CAST(to_timestamp(max({time})) AS DATE),
-                 strptime('{day}', '%Y%m%d')::DATE) <= {ttl}
-"""
-
-
 def expire_profiles(spark: SparkSession, base_dir: str, snapshot_day: str | None = None,
                     day=None, ttl: int = PR.TTL_DAYS) -> DataFrame:
     """Devices of a stored snapshot that survive expiry on ``day``."""
@@ -320,3 +311,43 @@ def build_profile_samples(spark: SparkSession, base_dir: str,
     joined = PR.join_lagged_profile(cleaned, feats, lag)
     out = PR.fill_profile_defaults(joined.drop("profile_snapshot_day"), k)
     return out.drop("isclick").withColumnRenamed("p_day", "sample_day")
+
+
+# ------------------------------------------------------------ more reference SQL
+
+_BASE_DAYS = """
+, base AS (SELECT max(snapshot_day) AS b FROM profile_snapshot
+           WHERE snapshot_day < (SELECT min(year || month || day) FROM ad_log)),
+prior AS (SELECT max(snapshot_day) AS a FROM profile_snapshot
+          WHERE snapshot_day < (SELECT b FROM base)),
+rows_ AS (SELECT snapshot_day, uid AS deviceid, event, dim, value, weight,
+                 CASE WHEN {t} > 0 THEN CAST(to_timestamp({t}) AS DATE) END AS last_active
+          FROM flat)""".format(t=_TIME)
+
+DECAY_PROFILE_SQL = _GOOD_LINES + _BASE_DAYS + """
+SELECT strptime(snapshot_day, '%Y%m%d')::DATE + 1 AS as_of, deviceid, event, dim, value,
+       weight * 0.98 AS weight, last_active
+FROM rows_ WHERE snapshot_day = (SELECT b FROM base)
+"""
+
+MERGE_PROFILES_SQL = _GOOD_LINES + _BASE_DAYS + """
+, both_ AS (SELECT *, CASE WHEN snapshot_day = (SELECT a FROM prior) THEN 0 ELSE 1 END AS side
+            FROM rows_ WHERE snapshot_day IN ((SELECT a FROM prior), (SELECT b FROM base))),
+k AS (SELECT deviceid, event, dim, value, sum(weight) AS weight FROM both_ GROUP BY ALL),
+dims AS (SELECT deviceid, event, dim, count(DISTINCT side) AS sides FROM both_
+         WHERE dim IS NOT NULL GROUP BY ALL),
+dev AS (SELECT deviceid, max(last_active) AS last_active FROM both_ GROUP BY 1)
+SELECT strptime((SELECT b FROM base), '%Y%m%d')::DATE AS as_of, k.deviceid, k.event, k.dim,
+       k.value, k.weight, dev.last_active
+FROM k JOIN dev USING (deviceid)
+LEFT JOIN dims ON dims.deviceid = k.deviceid AND dims.event = k.event AND dims.dim = k.dim
+WHERE NOT (k.dim IS NOT NULL AND dims.sides = 2 AND k.weight <= 0)
+"""
+
+EXPIRE_PROFILES_SQL = _GOOD_LINES + _BASE_DAYS + """
+SELECT snapshot_day, uid AS deviceid, max({t}) AS time_s FROM g
+WHERE snapshot_day = (SELECT b FROM base) GROUP BY 1, 2
+HAVING max({t}) <= 0
+    OR date_diff('day', CAST(to_timestamp(max({t})) AS DATE),
+                 strptime(snapshot_day, '%Y%m%d')::DATE) <= 90
+""".format(t=_TIME)

@@ -78,3 +78,13 @@ def read_sample_tfrecords(spark: SparkSession, base_dir: str, day=None,
     tfrecord.register(spark)
     return (spark.read.format("tfrecord").schema(ctr_sample_schema(spark, base_dir))
             .load(path).select(*SAMPLE_COLUMNS))
+
+
+# Reference SQL: reading back the export gives the last day's CTR samples.
+def _read_back_sql() -> str:
+    from ctrkit.plans.samples import BUILD_CTR_SAMPLES_SQL
+    return (f"SELECT * FROM ({BUILD_CTR_SAMPLES_SQL}) "
+            "WHERE year || month || day = (SELECT max(year || month || day) FROM ad_log)")
+
+
+READ_SAMPLE_TFRECORDS_SQL = _read_back_sql()
