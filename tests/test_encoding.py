@@ -80,10 +80,15 @@ def test_shard_and_batch_laws(spark, sf001):
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
 
 
-def test_export_round_trip(spark, sf001):
-    exported = P.export_packed_samples(spark, sf001)
+def test_export_round_trip(spark, sf001, tmp_path):
+    from ctrkit.sources import exports, packed
     good = P.good_samples(spark, sf001, P.feature_spec(spark, sf001, False), check_label=True)
-    assert sorted(r.line for r in exported.collect()) == sorted(r.line for r in good.collect())
+    exports.write_text_days(good.select("idx_date", "line"), str(tmp_path), "idx_date")
+    back = packed.read_packed_lines(spark, str(tmp_path / "data" / "idx_date=*"))
+    assert sorted((r.idx_date, r.line) for r in back.collect()) == \
+        sorted((r.idx_date, r.line) for r in good.collect())
+    manifest = spark.read.parquet(str(tmp_path / "manifest"))
+    assert manifest.agg(F.sum("lines")).first()[0] == good.count()
 
 
 def test_keep_most_recent_breaks_ties_by_id(spark):
