@@ -21,16 +21,31 @@ PROFILE_CTR_BOUNDS = tuple(round(i * (1 / 14), 9) for i in range(15))
 FEATURE_COUNT_BOUNDS = (0, 1, 2, 3, 4, 5, 6, 8)
 
 
+def _count_tree(v: Column, bounds: list[float], dtype: str, lo: int, hi: int) -> Column:
+    """Number of sorted ``bounds`` <= v, known to lie in [lo, hi]."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi + 1) // 2
+    return F.when(v >= F.lit(bounds[mid - 1]).cast(dtype),
+                  _count_tree(v, bounds, dtype, mid, hi)).otherwise(
+        _count_tree(v, bounds, dtype, lo, mid - 1))
+
+
 def bucket_index(value: Column, bounds: Sequence[float],
                  dtype: str = "double") -> Column:
     """Number of ``bounds`` that are <= ``value`` (NULL or NaN -> 0).
 
     ``dtype`` selects the comparison type; serving buckets compare in
-    float32, profile buckets in double.
+    float32, profile buckets in double.  Sorted boundaries are searched
+    with a balanced tree of comparisons (about log2(n) per value).
     """
     v = value.cast(dtype)
-    arr = F.array(*[F.lit(float(b)).cast(dtype) for b in bounds])
-    n = F.size(F.filter(arr, lambda b: v >= b))
+    bounds = [float(b) for b in bounds]
+    if bounds == sorted(bounds):
+        n = _count_tree(v, bounds, dtype, 0, len(bounds))
+    else:
+        arr = F.array(*[F.lit(b).cast(dtype) for b in bounds])
+        n = F.size(F.filter(arr, lambda b: v >= b))
     return F.when(v.isNull() | F.isnan(v), F.lit(0)).otherwise(n)
 
 

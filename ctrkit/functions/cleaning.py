@@ -23,38 +23,54 @@ DECIMAL_PATTERN = (
 )
 
 
+# White space Python's float() strips from both ends of a number.
+_SPACE = " \t\n\r\x0b\x0c"
+# Characters of plain decimal literals; within this set Java's and Python's
+# number grammars agree, so a cast decides.
+_NUMBER_CHARS = "0123456789+-.eE"
+_SPECIAL = {"nan": float("nan"), "+nan": float("nan"), "-nan": float("nan"),
+            "inf": float("inf"), "+inf": float("inf"), "-inf": float("-inf"),
+            "infinity": float("inf"), "+infinity": float("inf"),
+            "-infinity": float("-inf")}
+
+
 def strip_outer(c: Column) -> Column:
     """Remove leading and trailing white space (tabs and newlines too)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(_SPACE))
 
 
-def _special(t: Column, dtype: str) -> Column:
-    """NaN and signed infinities spelled as Python's ``float()`` accepts them."""
-    return (F.when(t.rlike(r"^(?i)[+-]?nan$"), F.lit(float("nan")).cast(dtype))
-            .when(t.rlike(r"^(?i)\+?(inf|infinity)$"), F.lit(float("inf")).cast(dtype))
-            .when(t.rlike(r"^(?i)-(inf|infinity)$"), F.lit(float("-inf")).cast(dtype)))
+def _parse(c: Column, dtype: str, finite_only: bool) -> Column:
+    t = strip_outer(c)
+    plain = (F.translate(t, _NUMBER_CHARS, "") == "") & (F.length(t) > 0)
+    underscored = F.instr(t, "_") > 0
+    value = (F.when(plain, t.try_cast(dtype))
+             .when(underscored & t.rlike(DECIMAL_PATTERN),
+                   F.regexp_replace(t, "_", "").try_cast(dtype)))
+    if finite_only:
+        # A decimal literal can still overflow to infinity (1e999).
+        return F.when(F.abs(value) != float("inf"), value)
+    low = F.lower(t)
+    special = None
+    for word, number in _SPECIAL.items():
+        lit = F.lit(number).cast(dtype)
+        special = F.when(low == word, lit) if special is None else special.when(low == word, lit)
+    return F.coalesce(value, F.when(low.isin(*_SPECIAL), special))
 
 
 def parse_number(c: Column, finite_only: bool = False) -> Column:
     """Parse text as a double the way Python's ``float()`` does, else NULL.
 
-    ``try_cast`` alone would also accept Java spellings such as ``1.5f``,
-    ``1d`` or hex floats, and reject ``1_000``; the regular expressions
-    guard against both.
+    A plain cast would also accept Java spellings such as ``1.5f``, ``1d``
+    or hex floats, and reject ``1_000``: text made only of digits, signs,
+    points and exponents is cast directly (both grammars agree there),
+    underscores go through the full pattern, and nan/inf words are mapped.
     """
-    t = strip_outer(c)
-    value = F.when(t.rlike(DECIMAL_PATTERN), F.regexp_replace(t, "_", "").try_cast("double"))
-    if finite_only:
-        # A decimal literal can still overflow to infinity (1e999).
-        return F.when(F.abs(value) != float("inf"), value)
-    return F.coalesce(value, _special(t, "double"))
+    return _parse(c, "double", finite_only)
 
 
 def parse_float32(c: Column) -> Column:
     """Parse text as float32 (decimal literal, nan or inf), else NULL."""
-    t = strip_outer(c)
-    value = F.when(t.rlike(DECIMAL_PATTERN), F.regexp_replace(t, "_", "").try_cast("float"))
-    return F.coalesce(value, _special(t, "float"))
+    return _parse(c, "float", False)
 
 
 def coerce_float(c: Column, default: float = MISSING_FLOAT) -> Column:

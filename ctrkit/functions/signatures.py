@@ -35,11 +35,15 @@ SIGN_TABLE_2 = tuple(T2_FACTOR * pow(256, i, T2_MODULUS) % T2_MODULUS
                      for i in range(256))
 
 
-def _pack(cps: Column, start: int, count: int) -> Column:
-    """sum cps[start + j] * 256**j over the first ``count`` code points."""
+def _pack(s: Column, start: int, count: int) -> Column:
+    """sum cp[start + j] * 256**j over up to ``count`` code points of ``s``.
+
+    ``substring`` counts code points and ``ascii`` of an empty string is 0,
+    so positions past the end add nothing.
+    """
     total = F.lit(0).cast("long")
     for j in range(count):
-        c = F.coalesce(F.get(cps, start + j).cast("long"), F.lit(0).cast("long"))
+        c = F.ascii(F.substring(s, start + j + 1, 1)).cast("long")
         total = total + F.shiftleft(c, 8 * j)
     return total
 
@@ -65,15 +69,13 @@ def code_points(s: Column) -> Column:
 def sign_halves(s: Column) -> tuple[Column, Column]:
     """The (hi, lo) halves of a string's signature as longs."""
     n = F.char_length(s)
-    short = F.transform(F.split(F.substring(s, 1, 8), ""), lambda ch: F.ascii(ch))
-    full = code_points(s)
     empty = s.isNull() | (n == 0)
     hi = (F.when(empty, F.lit(0).cast("long"))
-          .when(n <= 8, _pack(short, 0, 4))
-          .otherwise(_table_sum(full, SIGN_TABLE_1)))
+          .when(n <= 8, _pack(s, 0, 4))
+          .otherwise(_table_sum(code_points(s), SIGN_TABLE_1)))
     lo = (F.when(empty | (n <= 4), F.lit(0).cast("long"))
-          .when(n <= 8, _pack(short, 4, 4))
-          .otherwise(_table_sum(full, SIGN_TABLE_2)))
+          .when(n <= 8, _pack(s, 4, 4))
+          .otherwise(_table_sum(code_points(s), SIGN_TABLE_2)))
     return hi, lo
 
 
@@ -102,3 +104,30 @@ def sign_slot_value(s: Column, prefix: Column) -> Column:
     for shift in (0, 8, 16, 24, 32):
         x = x.bitwiseXOR(F.shiftleft(t, shift))
     return F.shiftleft(prefix.cast("long"), 48).bitwiseOR(x)
+
+
+def sign_slot_array(values: Column, prefixes: Column) -> Column:
+    """``sign_slot_value`` over an array of strings with an array of prefixes.
+
+    Staged as separate ``transform`` passes (halves, swapped value, fold
+    inputs, fold) so that each intermediate is computed once per element:
+    expressions inside lambdas share no common subexpressions.
+    """
+    halves = F.transform(
+        F.arrays_zip(values.alias("s"), prefixes.alias("p")),
+        lambda z: F.struct(*(c.alias(n) for c, n in zip(sign_halves(z["s"]), ("hi", "lo"))),
+                           z["p"].alias("p")))
+    swapped = F.transform(halves, lambda h: F.struct(
+        _low64_of_shift_add(h["lo"].bitwiseAND(F.lit(MASK32)),
+                            h["hi"] + F.shiftright(h["lo"], 32)).alias("v"),
+        h["p"].alias("p")))
+    parts = F.transform(swapped, lambda a: F.struct(
+        F.shiftrightunsigned(a["v"], 48).bitwiseAND(F.lit(0xFFFF)).alias("t"),
+        a["v"].bitwiseAND(F.lit(MASK48)).alias("x"), a["p"].alias("p")))
+
+    def fold(b: Column) -> Column:
+        x = b["x"]
+        for shift in (0, 8, 16, 24, 32):
+            x = x.bitwiseXOR(F.shiftleft(b["t"], shift))
+        return F.shiftleft(b["p"].cast("long"), 48).bitwiseOR(x)
+    return F.transform(parts, fold)

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ctrkit.functions.buckets import FEATURE_COUNT_BOUNDS, bounds_from_table
+from ctrkit.functions.buckets import FEATURE_COUNT_BOUNDS, bounds_from_table, bucket_index
 from ctrkit.functions.cleaning import parse_float32
-from ctrkit.functions.signatures import sign_slot_value
+from ctrkit.functions.signatures import sign_slot_array
 
 FIELD_SEP = "\t"
 VALUE_SEP = "\x02"
@@ -157,30 +157,42 @@ def slot_values(spec: FeatureSpec, features: Column | None = None) -> Column:
     return F.filter(features, lambda v, i: F.get(mask, i))
 
 
-def _zipped_slots(spec: FeatureSpec, features: Column | None) -> Column:
-    """array<struct<v: value, m: slot meta>> in slot order."""
-    return F.arrays_zip(slot_values(spec, features).alias("v"), spec.slot_meta().alias("m"))
+def _zipped_slots(spec: FeatureSpec, features: Column | None, parse: bool = True) -> Column:
+    """array<struct<v: value, m: slot meta, p: parsed number>> in slot order.
+
+    Numbers are parsed once per element here, so that later lambdas read
+    the parsed value instead of re-evaluating the parse at every use
+    (expressions inside lambdas share no common subexpressions).
+    """
+    base = F.arrays_zip(slot_values(spec, features).alias("v"), spec.slot_meta().alias("m"))
+    if not parse:
+        return base
+    return F.transform(base, lambda z: F.struct(
+        z["v"].alias("v"), z["m"].alias("m"),
+        F.when(z["m"]["kind"] != "categorical", parse_float32(z["v"])).alias("p")))
 
 
 def bucket_value(value: Column, bounds: tuple[float, ...]) -> Column:
     """Bucket text of a value compared in float32; unreadable or NaN -> '0'."""
-    v = parse_float32(value)
-    arr = float_array(bounds)
-    n = F.size(F.filter(arr, lambda b: v >= b))
-    return F.when(v.isNull() | F.isnan(v), F.lit(0)).otherwise(n).cast("string")
+    return bucket_parsed(parse_float32(value), bounds)
+
+
+def bucket_parsed(number: Column, bounds: tuple[float, ...]) -> Column:
+    """Bucket text of an already parsed float32 (NULL or NaN -> '0')."""
+    return bucket_index(number, bounds, "float").cast("string")
 
 
-def encoded_value(spec: FeatureSpec, meta: Column, value: Column) -> Column:
-    """Categorical values as written; count and ratio values as buckets."""
-    return (F.when(meta["kind"] == "count", bucket_value(value, spec.count_bounds))
-            .when(meta["kind"] == "ratio", bucket_value(value, spec.ratio_bounds))
-            .otherwise(value))
+def encoded_slot(spec: FeatureSpec, z: Column) -> Column:
+    """A zipped slot's token value: categorical as written, numbers bucketed."""
+    return (F.when(z["m"]["kind"] == "count", bucket_parsed(z["p"], spec.count_bounds))
+            .when(z["m"]["kind"] == "ratio", bucket_parsed(z["p"], spec.ratio_bounds))
+            .otherwise(z["v"]))
 
 
 def slot_tokens(spec: FeatureSpec, features: Column | None = None) -> Column:
     """One token ``name \\x01\\x01 value`` per slot, values bucketed."""
     return F.transform(_zipped_slots(spec, features), lambda z: F.concat(
-        z["m"]["name"], F.lit(TOKEN_SEP), encoded_value(spec, z["m"], z["v"])))
+        z["m"]["name"], F.lit(TOKEN_SEP), encoded_slot(spec, z)))
 
 
 def bucketized_slots(spec: FeatureSpec, features: Column | None = None) -> Column:
@@ -189,19 +201,18 @@ def bucketized_slots(spec: FeatureSpec, features: Column | None = None) -> Colum
                        lambda z: z["m"]["kind"].isin("count", "ratio"))
     return F.transform(numeric, lambda z: F.struct(
         z["m"]["slot"].alias("slot"), z["v"].alias("value"),
-        encoded_value(spec, z["m"], z["v"]).alias("bucket")))
+        encoded_slot(spec, z).alias("bucket")))
 
 
 def slot_ids(spec: FeatureSpec, features: Column | None = None) -> Column:
     """Slot-form signature ids of the slot values (prefix = slot number)."""
-    return F.transform(_zipped_slots(spec, features),
-                       lambda z: sign_slot_value(z["v"], z["m"]["slot"]))
+    return sign_slot_array(slot_values(spec, features), spec.slot_numbers())
 
 
 def signed_features(features: Column | None = None) -> Column:
     """Slot-form signatures of every value, prefix = 1-based position."""
     features = F.col("features") if features is None else features
-    return F.transform(features, lambda v, i: sign_slot_value(v, i + 1))
+    return sign_slot_array(features, F.sequence(F.lit(1), F.size(features)))
 
 
 def request_payload(spec: FeatureSpec, features: Column | None = None) -> Column:

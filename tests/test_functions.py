@@ -134,3 +134,13 @@ def test_feature_ids_in_range_and_stable():
 
 def test_crc32c_vector():
     assert crc32c(b"123456789") == 0xE3069283
+
+
+def test_array_signatures_equal_scalar_ones(spark):
+    from ctrkit.functions.signatures import sign_slot_array
+    texts = ["", "a", "abcdefgh", None, "aé😀b", "x" * 20, "cr_8ff6a6ad45_goqugota"]
+    df = spark.createDataFrame([(texts,)], "a array<string>")
+    arr = df.select(sign_slot_array(F.col("a"), F.sequence(F.lit(1), F.size("a")))).first()[0]
+    one = spark.createDataFrame([(t, i + 1) for i, t in enumerate(texts)], "s string, p int")
+    scalar = [r[0] for r in one.orderBy("p").select(sign_slot_value(F.col("s"), F.col("p"))).collect()]
+    assert arr == scalar
