@@ -348,27 +348,14 @@ def profiles_as_of(counts: DataFrame, as_of_days: Sequence,
     w = Window.partitionBy("deviceid").orderBy("day")
     runs = (active
             .withColumn("prev", F.lag("day").over(w))
-            .withColumn("nxt", F.lead("day").over(w))
             .withColumn("brk", F.when(F.col("prev").isNull()
                                       | (F.datediff("day", "prev") >= ttl + 2), 1)
                         .otherwise(0))
             .withColumn("run", F.sum("brk").over(
                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     run_w = Window.partitionBy("deviceid", "run")
-    runs = (runs.withColumn("run_end", F.max("day").over(run_w))
-            .select("deviceid", "day",
-                    F.date_add("run_end", ttl).alias("visible_to"),
-                    # last_active stays ``day`` until the next active day
-                    F.coalesce(F.date_sub("nxt", 1), F.date_add("run_end", ttl))
-                    .alias("active_to")))
-    # One row per (device, as-of day) it is visible on, with its last_active.
-    device_days = (runs
-                   .select("deviceid", F.col("day").alias("last_active"),
-                           F.explode(day_span(
-                               F.greatest("day", lo),
-                               F.least("active_to", "visible_to", hi))).alias("as_of"))
-                   .join(days_b, "as_of", "left_semi"))
-    spans = runs.select("deviceid", "day", "visible_to")
+    spans = runs.select("deviceid", "day",
+                        F.date_add(F.max("day").over(run_w), ttl).alias("visible_to"))
     contrib = (counts.join(spans, ["deviceid", "day"])
                .select("deviceid", "event", "dim", "value", "cnt", "day",
                        F.explode(day_span(F.greatest("day", lo),
@@ -377,8 +364,11 @@ def profiles_as_of(counts: DataFrame, as_of_days: Sequence,
                .withColumn("w", F.col("cnt") * F.pow(F.lit(rate),
                                                       F.datediff("as_of", "day"))))
     weights = contrib.groupBy("as_of", "deviceid", "event", "dim", "value").agg(
-        F.sum("w").alias("weight"))
-    return (weights.join(device_days, ["as_of", "deviceid"])
+        F.sum("w").alias("weight"), F.max("day").alias("_last"))
+    # Every active day has a total row, so the latest contributing day of a
+    # device is its last active day up to as_of.
+    return (weights.withColumn("last_active",
+                               F.max("_last").over(Window.partitionBy("as_of", "deviceid")))
             .select(*FLAT_COLUMNS))
 
 
