@@ -46,6 +46,9 @@ class ModelConfig:
     seed: int = 7
     init_mean: float = 0.0
     init_std: float = 0.05
+    # Upper bound on gradient tasks per round: each task ships one dense
+    # gradient, so this caps the per-round gradient shuffle.
+    max_gradient_tasks: int = 256
 
 
 @dataclass
@@ -186,8 +189,15 @@ def row_inputs(rows: DataFrame, table: DataFrame, n_slots: int, keys: list[str],
 GRAD_SCHEMA = "kind int, token string, chunk int, values array<float>, blob binary, n long"
 
 
-def gradient_pass(inputs: DataFrame, weights_bc, total: int, dim: int) -> DataFrame:
-    """One forward/backward pass; dense chunks (kind 0) and token grads (kind 1)."""
+def gradient_pass(inputs: DataFrame, weights_bc, total: int, dim: int,
+                  max_tasks: int | None = None) -> DataFrame:
+    """One forward/backward pass; dense chunks (kind 0) and token grads (kind 1).
+
+    ``max_tasks`` caps the number of tasks (a shuffle-free coalesce), since
+    every task emits one full dense gradient.
+    """
+    if max_tasks:
+        inputs = inputs.coalesce(max_tasks)
     def run(batches):
         import pandas as pd
         weights = weights_bc.value

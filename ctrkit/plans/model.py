@@ -129,7 +129,8 @@ class Trainer:
         bc = self.spark.sparkContext.broadcast(self.dense.weights)
         inputs = ML.row_inputs(rows, self.table, self.n_slots, KEYS, cfg)
         self._k += 1
-        grads = self._persist_table(ML.gradient_pass(inputs, bc, n, cfg.dim), f"grads-{self._k}")
+        grads = self._persist_table(
+            ML.gradient_pass(inputs, bc, n, cfg.dim, cfg.max_gradient_tasks), f"grads-{self._k}")
         timer.mark("gradients")
         chunks = ML.sum_chunks(grads.where(F.col("kind") == 0)).collect()
         timer.mark("dense sum")
