@@ -351,3 +351,48 @@ HAVING max({t}) <= 0
     OR date_diff('day', CAST(to_timestamp(max({t})) AS DATE),
                  strptime(snapshot_day, '%Y%m%d')::DATE) <= 90
 """.format(t=_TIME)
+
+
+def run_profile_sample_days(spark: SparkSession, base_dir: str, out_path: str,
+                            bookkeeping_path: str, min_rows: int = S.CTR_MIN_ROWS,
+                            k: int = PR.TOP_K, lag: int = 2,
+                            task: str = "profile_samples") -> list[tuple]:
+    """Build the profile-sample days that have input and are not finished."""
+    from ctrkit.plans.samples import _run_gated_days
+    log = S.with_partition_day(read_table(spark, base_dir, "labelled_log"))
+    rows = S.filter_valid_traffic(log)
+    feats = profile_feature_rows(spark, base_dir, k)
+
+    def finish(day_rows: DataFrame) -> DataFrame:
+        cleaned = fill_text_columns(S.coerce_prices(day_rows))
+        joined = PR.join_lagged_profile(cleaned, feats, lag).drop("profile_snapshot_day")
+        return PR.fill_profile_defaults(joined, k)
+    return _run_gated_days(spark, task, log, rows, min_rows, out_path, bookkeeping_path,
+                           finish=finish)
+
+
+def run_user_profile_days(spark: SparkSession, base_dir: str, out_path: str,
+                          bookkeeping_path: str, task: str = "user_profile",
+                          rate: float = PR.DECAY_RATE, ttl: int = PR.TTL_DAYS) -> list[tuple]:
+    """Write the profile snapshots of days with input and no finished snapshot.
+
+    Snapshots come from the closed form over all daily counts up to each
+    day, so missing days can be built in one job in any order.
+    """
+    from ctrkit.sources.samplesets import append_bookkeeping, finished_days, read_bookkeeping
+    log = _ad_log(spark, base_dir)
+    done = finished_days(read_bookkeeping(spark, bookkeeping_path), task)
+    todo = (log.select(F.date_format("p_day", "yyyyMMdd").alias("day")).distinct()
+            .join(done, "day", "left_anti"))
+    days = sorted(dt.datetime.strptime(r[0], "%Y%m%d").date() for r in todo.collect())
+    if not days:
+        return []
+    snaps = PR.profiles_as_of(PR.daily_profile(log.where(F.col("p_day") <= F.lit(days[-1]))),
+                              days, rate, ttl)
+    profile_store.write_snapshots(snaps, out_path)
+    written = profile_store.read_snapshot_text(spark, out_path)
+    counts = dict(written.groupBy("snapshot_day").count().collect())
+    marks = [(task, d.strftime("%Y%m%d"), "done", int(counts.get(d.strftime("%Y%m%d"), 0)))
+             for d in days]
+    append_bookkeeping(spark, bookkeeping_path, marks)
+    return marks

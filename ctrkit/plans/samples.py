@@ -245,7 +245,7 @@ def run_ctr_sample_days(spark: SparkSession, base_dir: str, out_path: str,
 
 def _run_gated_days(spark: SparkSession, task: str, log: DataFrame, rows: DataFrame,
                     min_rows: int, out_path: str, bookkeeping_path: str,
-                    buildable: DataFrame | None = None) -> list[tuple]:
+                    buildable: DataFrame | None = None, finish=None) -> list[tuple]:
     done = finished_days(read_bookkeeping(spark, bookkeeping_path), task)
     todo = (log.select(F.date_format("p_day", "yyyyMMdd").alias("day"))
             .where(F.col("day").isNotNull()).distinct()
@@ -262,7 +262,7 @@ def _run_gated_days(spark: SparkSession, task: str, log: DataFrame, rows: DataFr
     emitted = [d for d in days if counts.get(d, 0) > min_rows]
     if emitted:
         keep = [dt.datetime.strptime(d, "%Y%m%d").date() for d in emitted]
-        out = S.clean_samples(rows.where(F.col("p_day").isin(keep)))
+        out = (finish or S.clean_samples)(rows.where(F.col("p_day").isin(keep)))
         write_day_partitions(out, out_path, "p_day")
     marks = [(task, d, "done" if d in emitted else "rejected", int(counts.get(d, 0)))
              for d in days]
@@ -378,9 +378,30 @@ def missing_days(log_days: DataFrame, bookkeeping: DataFrame,
             .select("task", "day", "input_rows"))
 
 
-def backfill_missing_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Days of each daily task that have input but no finished output."""
+def backfill_missing_days(spark: SparkSession, base_dir: str, build: bool = True) -> DataFrame:
+    """Days of each daily task that have input but no finished output.
+
+    With ``build`` the missing days are then built: the stored bookkeeping
+    is copied into a run folder and each task's job builds only its
+    unfinished days, writing data before appending a done or rejected row.
+    Returns the days that were found missing.
+    """
     log = _ad_log(spark, base_dir)
     log_days = (log.groupBy(F.date_format("p_day", "yyyyMMdd").alias("day"))
                 .agg(F.count(F.lit(1)).alias("input_rows")))
-    return missing_days(log_days, read_table(spark, base_dir, "done_days"))
+    done = read_table(spark, base_dir, "done_days")
+    missing = missing_days(log_days, done)
+    if not build:
+        return missing
+    root = run_folder(spark, "backfill")
+    # One row per (task, day): a calendar-bounded list, kept for the result.
+    found = missing.collect()
+    done.write.mode("overwrite").parquet(f"{root}/bookkeeping")
+    book = f"{root}/bookkeeping"
+    run_ctr_sample_days(spark, base_dir, f"{root}/ctr_samples", book)
+    run_cvr_sample_days(spark, base_dir, f"{root}/cvr_samples", book)
+    from ctrkit.plans import profiles as profile_jobs
+    profile_jobs.run_profile_sample_days(spark, base_dir, f"{root}/profile_samples", book)
+    profile_jobs.run_user_profile_days(spark, base_dir, f"{root}/user_profile", book)
+    return spark.createDataFrame([tuple(r) for r in found],
+                                 "task string, day string, input_rows bigint")

@@ -92,3 +92,17 @@ def test_odd_rows_run(spark):
     assert P.attribute_conversions(spark, odd, dedupe=True).count() == \
         P.select_clicks(spark, odd).count()
     assert P.gate_by_volume(spark, odd, min_rows=0).where(F.col("n_rows") <= 0).count() == 0
+
+
+def test_backfill_builds_missing_days_once(spark, sf0001, tmp_path):
+    from ctrkit.plans import profiles as profile_jobs
+    from ctrkit.sources.samplesets import finished_days, read_bookkeeping
+    book = str(tmp_path / "book")
+    first = profile_jobs.run_user_profile_days(spark, sf0001, str(tmp_path / "snap"), book)
+    assert first and all(m[2] == "done" for m in first)
+    assert profile_jobs.run_user_profile_days(spark, sf0001, str(tmp_path / "snap"), book) == []
+    marks = profile_jobs.run_profile_sample_days(spark, sf0001, str(tmp_path / "ps"), book,
+                                                 min_rows=0)
+    assert marks
+    done = finished_days(read_bookkeeping(spark, book), "profile_samples").count()
+    assert done == len(marks)
