@@ -273,8 +273,9 @@ def evaluate_next_day(spark: SparkSession, base_dir: str,
                       cfg: ML.ModelConfig | None = None) -> DataFrame:
     """Score each day with the model trained through the day before it.
 
-    Each day's predictions are written to a day-partitioned table and its
-    metrics appended to a metrics history table.
+    Each day's predictions are written to a day-partitioned table as it is
+    scored; the metrics of the scored days are then computed in one job and
+    appended to a metrics history table.
     """
     _, root, rows, trainer = _setup(spark, base_dir, "evaluate_next_day", cfg)
     days = _days(rows)
@@ -285,12 +286,13 @@ def evaluate_next_day(spark: SparkSession, base_dir: str,
         pred = trainer.score(rows.where(F.col("idx_date") == day)).drop("_rid")
         (pred.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("idx_date").parquet(preds_path))
-        written = spark.read.parquet(preds_path).where(F.col("idx_date") == day)
-        day_metrics(written.withColumn("idx_date", F.col("idx_date").cast("string"))) \
-            .write.mode("append").parquet(history_path)
     if len(days) < 2:
         return spark.createDataFrame([], "day string, cnt bigint, real_ctr double, prob double, "
                                          "pcoc double, mae double, auc double")
+    # Metrics of every scored day in one job, appended to the history table.
+    written = spark.read.parquet(preds_path).withColumn(
+        "idx_date", F.col("idx_date").cast("string"))
+    day_metrics(written).write.mode("append").parquet(history_path)
     return spark.read.parquet(history_path)
 
 
