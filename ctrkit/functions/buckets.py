@@ -19,6 +19,8 @@ PROFILE_COUNT_BOUNDS = (0, 1, 2, 3, 5, 10, 15, 20, 25, 40, 80, 150)
 PROFILE_CTR_BOUNDS = tuple(round(i * (1 / 14), 9) for i in range(15))
 # Serving boundaries for rolling count features.
 FEATURE_COUNT_BOUNDS = (0, 1, 2, 3, 4, 5, 6, 8)
+# Boundary lists longer than this are searched with a comparison tree.
+TREE_MIN_BOUNDS = 16
 
 
 def _count_tree(v: Column, bounds: list[float], dtype: str, lo: int, hi: int) -> Column:
@@ -36,12 +38,13 @@ def bucket_index(value: Column, bounds: Sequence[float],
     """Number of ``bounds`` that are <= ``value`` (NULL or NaN -> 0).
 
     ``dtype`` selects the comparison type; serving buckets compare in
-    float32, profile buckets in double.  Sorted boundaries are searched
-    with a balanced tree of comparisons (about log2(n) per value).
+    float32, profile buckets in double.  Long sorted boundary lists are
+    searched with a balanced tree of comparisons (about log2(n) per value);
+    short lists are filtered directly, which keeps the expression small.
     """
     v = value.cast(dtype)
     bounds = [float(b) for b in bounds]
-    if bounds == sorted(bounds):
+    if len(bounds) > TREE_MIN_BOUNDS and bounds == sorted(bounds):
         n = _count_tree(v, bounds, dtype, 0, len(bounds))
     else:
         arr = F.array(*[F.lit(b).cast(dtype) for b in bounds])

@@ -407,6 +407,38 @@ def top_values(m: Column, k: int = TOP_K) -> Column:
     return pad_to(F.transform(top, lambda e: e["key"]), k)
 
 
+def _ranked_sql(m: str) -> str:
+    return (f"array_sort(map_entries({m}), (l, r) -> CASE "
+            "WHEN round(l.value, 9) > round(r.value, 9) THEN -1 "
+            "WHEN round(l.value, 9) < round(r.value, 9) THEN 1 "
+            "WHEN l.key < r.key THEN -1 WHEN l.key > r.key THEN 1 ELSE 0 END)")
+
+
+def _pad_sql(arr: str, k: int) -> str:
+    return (f"slice(concat(coalesce({arr}, CAST(array() AS array<string>)), "
+            f"array_repeat('{PAD}', {k})), 1, {k})")
+
+
+def top_value_tokens_sql(m: str, k: int = TOP_K,
+                         bounds: Sequence[float] = PROFILE_COUNT_BOUNDS) -> Column:
+    """``top_value_tokens`` of the map named by SQL text ``m``, as one expression.
+
+    Built from SQL text so that many such columns cost one call each.
+    """
+    b = "array(" + ", ".join(f"CAST({float(x)!r} AS DOUBLE)" for x in bounds) + ")"
+    w = "round(e.value, 9)"
+    bucket = (f"CASE WHEN {w} IS NULL OR isnan({w}) THEN 0 "
+              f"ELSE size(filter({b}, x -> {w} >= x)) END")
+    toks = (f"transform(slice({_ranked_sql(m)}, 1, {k}), "
+            f"e -> concat(e.key, '_', CAST({bucket} AS STRING)))")
+    return F.expr(_pad_sql(toks, k))
+
+
+def top_values_sql(m: str, k: int = TOP_K) -> Column:
+    """``top_values`` of the map named by SQL text ``m``, as one expression."""
+    return F.expr(_pad_sql(f"transform(slice({_ranked_sql(m)}, 1, {k}), e -> e.key)", k))
+
+
 def _bucket_columns(imp: Column, clk: Column) -> list[Column]:
     """Count buckets of the rounded totals; rate bucket of the unrounded ratio."""
     ctr = F.round(clk / (imp + F.lit(1e-20)), 9)
@@ -452,11 +484,11 @@ def profile_features(docs: DataFrame, k: int = TOP_K,
     cols = [F.col("snapshot_day"), F.col("uid"), *_bucket_columns(imp, clk)]
     for dim in dims:
         for ev in EVENTS:
-            cols.append(top_value_tokens(F.col(f"{ev}.dims")[dim], k)
+            cols.append(top_value_tokens_sql(f"{ev}.dims['{dim}']", k)
                         .alias(token_column(dim, ev)))
     for dim in seq_dims:
         for ev in EVENTS:
-            cols.append(top_values(F.col(f"{ev}.dims")[dim], k)
+            cols.append(top_values_sql(f"{ev}.dims['{dim}']", k)
                         .alias(sequence_column(dim, ev)))
     return docs.select(*cols)
 
@@ -479,7 +511,7 @@ def dim_top_sequences(docs: DataFrame, k: int = TOP_K,
                       seq_dims: Sequence[str] = SEQUENCE_DIMS) -> DataFrame:
     """One row per (document, event, sequence dim): its bare top values."""
     items = [F.struct(F.lit(ev).alias("event"), F.lit(d).alias("dim"),
-                      top_values(F.col(f"{ev}.dims")[d], k).alias("top_values"))
+                      top_values_sql(f"{ev}.dims['{d}']", k).alias("top_values"))
              for ev in EVENTS for d in seq_dims]
     return docs.select("snapshot_day", "uid", F.inline(F.array(*items)))
 

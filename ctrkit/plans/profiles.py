@@ -16,7 +16,7 @@ from ctrkit.functions.cleaning import fill_strings as fill_text_columns
 from ctrkit.operators import profiles as PR
 from ctrkit.operators import samples as S
 from ctrkit.plans.sqltext import PARTITION_DAY
-from ctrkit.session import run_folder
+from ctrkit.session import materialize, run_folder
 from ctrkit.sources import profile_store
 from ctrkit.sources.tables import read_table
 
@@ -124,9 +124,14 @@ def profile_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
     return PR.profile_buckets(PR.read_profile_documents(_snapshot(spark, base_dir)))
 
 
-def profile_feature_rows(spark: SparkSession, base_dir: str, k: int = PR.TOP_K) -> DataFrame:
-    """Every stored line's model features: buckets, top-k tokens and sequences."""
-    return PR.profile_features(PR.read_profile_documents(_snapshot(spark, base_dir)), k)
+def profile_feature_rows(spark: SparkSession, base_dir: str, k: int = PR.TOP_K,
+                         dims=PR.FEATURE_DIMS, seq_dims=PR.SEQUENCE_DIMS) -> DataFrame:
+    """Every stored line's model features: buckets, top-k tokens and sequences.
+
+    ``dims`` and ``seq_dims`` choose which top-k arrays to build.
+    """
+    return PR.profile_features(PR.read_profile_documents(_snapshot(spark, base_dir)), k,
+                               dims, seq_dims)
 
 
 def top_value_tokens(spark: SparkSession, base_dir: str, k: int = PR.TOP_K) -> DataFrame:
@@ -142,7 +147,7 @@ def top_value_sequences(spark: SparkSession, base_dir: str,
 
 def padding_mask(spark: SparkSession, base_dir: str, k: int = PR.TOP_K) -> DataFrame:
     """Masks of the advertiser sequence features: 0.0 on padding, else 1.0."""
-    feats = profile_feature_rows(spark, base_dir, k)
+    feats = profile_feature_rows(spark, base_dir, k, dims=(), seq_dims=("advertiser_id",))
     return feats.select(
         "snapshot_day", "uid",
         PR.padding_mask(F.col(PR.sequence_column("advertiser_id", "imp"))).alias("mask_imp"),
@@ -182,7 +187,8 @@ def fill_profile_defaults(spark: SparkSession, base_dir: str, k: int = PR.TOP_K,
                           lag: int = 2) -> DataFrame:
     """Labelled rows joined to lagged profile features, defaults where absent."""
     log = S.with_partition_day(read_table(spark, base_dir, "labelled_log"))
-    feats = profile_feature_rows(spark, base_dir, k).select(
+    feats = profile_feature_rows(spark, base_dir, k, dims=("advertiser_id",),
+                                 seq_dims=("advertiser_id",)).select(
         "snapshot_day", "uid", "u_imp_cnt_d90", "u_clk_cnt_d90", "u_ctr_d90",
         PR.token_column("advertiser_id", "imp"), PR.sequence_column("advertiser_id", "imp"))
     out = PR.join_lagged_profile(log.select("request_id", "p_day", "deviceid"), feats, lag)
@@ -278,7 +284,8 @@ def rebuild_profiles_as_of(spark: SparkSession, base_dir: str, days=None,
     if days is None:
         first, last = log_day_range(spark, base_dir)
         days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    counts = PR.daily_profile(_ad_log(spark, base_dir))
+    # The daily counts feed both the activity runs and the contributions.
+    counts = materialize(PR.daily_profile(_ad_log(spark, base_dir)))
     return PR.profiles_as_of(counts, days, rate, ttl)
 
 
@@ -387,8 +394,8 @@ def run_user_profile_days(spark: SparkSession, base_dir: str, out_path: str,
     days = sorted(dt.datetime.strptime(r[0], "%Y%m%d").date() for r in todo.collect())
     if not days:
         return []
-    snaps = PR.profiles_as_of(PR.daily_profile(log.where(F.col("p_day") <= F.lit(days[-1]))),
-                              days, rate, ttl)
+    counts = materialize(PR.daily_profile(log.where(F.col("p_day") <= F.lit(days[-1]))))
+    snaps = PR.profiles_as_of(counts, days, rate, ttl)
     profile_store.write_snapshots(snaps, out_path)
     written = profile_store.read_snapshot_text(spark, out_path)
     counts = dict(written.groupBy("snapshot_day").count().collect())

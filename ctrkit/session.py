@@ -63,3 +63,16 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df, job: str = "materialized"):
+    """Write ``df`` once as a table in the shared checkpoint folder and read it back.
+
+    Used where one intermediate feeds several branches of a plan, so that it
+    is neither recomputed per branch nor lost with an executor.  A written
+    Parquet table (unlike an RDD checkpoint) keeps column pruning and size
+    statistics for the planner.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

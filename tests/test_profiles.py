@@ -151,3 +151,13 @@ def test_reference_sql(spark, sf001):
                  "daily_profile"):
         check_against_sql(getattr(P, name)(spark, sf001), sf001,
                           getattr(P, f"{name.upper()}_SQL"))
+
+
+def test_feature_arrays_equal_per_dim_rows(spark, sf001):
+    docs = PR.read_profile_documents(P._snapshot(spark, sf001))
+    feats = {(r.snapshot_day, r.uid): r for r in
+             PR.profile_features(docs, 5, dims=("osv", "cid"), seq_dims=("cid",)).collect()}
+    for r in PR.dim_top_tokens(docs, 5).where(F.col("dim").isin("osv", "cid")).collect():
+        assert feats[(r.snapshot_day, r.uid)][PR.token_column(r.dim, r.event)] == r.tokens
+    for r in PR.dim_top_sequences(docs, 5, seq_dims=("cid",)).collect():
+        assert feats[(r.snapshot_day, r.uid)][PR.sequence_column("cid", r.event)] == r.top_values
