@@ -7,6 +7,8 @@ ASCII white space.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,25 +38,36 @@ def _left(text: Column, dropped: str) -> Column:
     return F.length(F.regexp_replace(text, dropped, ""))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Apply ``use`` to a value that is computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs more than once.
 
     Window hashes are sorted with their positions, so equal windows meet; a
     word that several repeated windows cover counts once.
     """
-    windows = F.slice(F.transform(words, lambda w, i: F.struct(
-        F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at"))),
-        F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.transform(F.array(F.sort_array(windows)), _covered)[0]
+    return _once(words, lambda w: _once(F.sort_array(_windows(w)), lambda ordered: _once(
+        F.sort_array(_repeated(ordered)), _covered)))
+
 
+def _windows(words: Column) -> Column:
+    every = F.transform(words, lambda w, i: F.struct(
+        F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at")))
+    return F.slice(every, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
 
-def _covered(ordered: Column) -> Column:
+
+def _repeated(ordered: Column) -> Column:
     same = F.filter(ordered, lambda x, i: (x["hash"] == F.get(ordered, i - 1)["hash"])
                     | (x["hash"] == F.get(ordered, i + 1)["hash"]))
-    places = F.array(F.sort_array(F.transform(same, lambda x: x["at"])))
-    return F.transform(places, lambda at: F.aggregate(
-        F.transform(at, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - p, F.lit(3)))),
-        F.lit(0), lambda a, b: a + b))[0]
+    return F.transform(same, lambda x: x["at"])
+
+
+def _covered(places: Column) -> Column:
+    new = F.transform(places, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(places, i + 1) - p, F.lit(3))))
+    return F.aggregate(new, F.lit(0), lambda a, b: a + b)
 
 
 def good_line(line: Column) -> Column:

@@ -27,8 +27,11 @@ LETTERS_BEYOND_ASCII = 16
 PUNCTUATION = [".", ",", "!", "?", "\"'", "-", "()", ":;"]
 CLASSES = 26 + 3 + len(PUNCTUATION) + 2 + LETTERS_BEYOND_ASCII
 BLANK = 28
-# A text is rejected above this quantile of the trusted texts' perplexity in its language.
+# A text is rejected if its perplexity exceeds this quantile of trusted texts in its language by more than MARGIN.
 QUANTILE = 0.995
+MARGIN = 1.15
+# One trusted text in so many does not train the model; the quantiles come from these.
+HELD_OUT = 4
 # Short texts vary by chance; each is judged as if so many characters of usual text followed it.
 STEADY_CHARS = 100
 # Characters that a task counts at once.
@@ -165,11 +168,11 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
                   lang_col: str = "lang", quantile: float = QUANTILE) -> DataFrame:
     """Keep the documents that read like trusted text of their language.
 
-    ``trusted`` lists the ids of trusted documents; the model learns from all
-    of their text.  Returns ``(id_col, lang, perplexity, threshold, kept)``
-    per row of ``docs``.  A document is kept if its perplexity is at most the
-    given quantile of its language's trusted texts, or of all trusted texts
-    if that language has none; a null language is a language of its own.
+    ``trusted`` lists the ids of trusted documents; the model learns from the
+    whole text of most of them, the others set the thresholds.  Returns ``(id_col, lang, perplexity, threshold, kept)``
+    per row of ``docs``.  A document is kept if its perplexity is at most
+    ``MARGIN`` times the quantile of its language's trusted texts, or of all
+    trusted texts if that language has none; a null language is a language of its own.
     Texts without characters have no perplexity and are not kept.  Without any
     trusted text every other document is kept, with a null threshold.
     """
@@ -177,13 +180,14 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
                        F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"),
                        F.col(text_col).alias("text"))
     trusted = materialize(trusted.select(F.col(id_col).cast("long").alias("id")).distinct(), "trusted_ids")
-    counts = materialize(count_grams(rows.join(trusted, "id", "left_semi")), "gram_counts")
+    held_out = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0
+    counts = materialize(count_grams(rows.join(trusted.where(~held_out), "id", "left_semi")), "gram_counts")
     table, seen = log_table(build_levels(counts)), counts.toPandas()
     usual = float(np.average(table[seen["gram"]], weights=seen["n"])) if len(seen) else 0.0
     scores = materialize(perplexities(rows, table, usual), "perplexities")
 
-    limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    sure = scores.join(trusted, "id", "left_semi")
+    limit = MARGIN * F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
+    sure = scores.join(trusted.where(held_out), "id", "left_semi")
     overall = sure.agg(limit).first()[0]
     limits = sure.groupBy("lang").agg(limit.alias("threshold"))
     threshold = F.coalesce("threshold", F.lit(overall).cast("double"))

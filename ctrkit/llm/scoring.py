@@ -55,14 +55,16 @@ class Subwords:
         self.begins = np.zeros(self.size, bool)
         self.begins[[i for piece, i in table.items() if piece[:1] == b" "]] = True
 
-    def split(self, words: list[bytes]) -> list[np.ndarray]:
-        """The ids of each word, as if a blank stood before it."""
+    def split(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, as if a blank stood before each, and each word's first place."""
         texts = [w.decode("utf-8", "replace") for w in words]
         ids = np.array(self.codec.encode_ordinary("".join(f" {t}" for t in texts)), np.int64)
         first = np.flatnonzero(self.begins[ids])
-        if len(first) == len(words) and (not len(ids) or self.begins[ids[0]]):
-            return np.split(ids, first[1:]) if len(words) else []
-        return [np.array(self.codec.encode_ordinary(f" {t}"), np.int64) for t in texts]
+        if len(first) != len(words) or first[:1].any():  # odd white space within words
+            each = [self.codec.encode_ordinary(f" {t}") for t in texts]
+            ids, sizes = np.array([i for e in each for i in e], np.int64), np.array([len(e) for e in each])
+            first = np.cumsum(sizes) - sizes
+        return ids, first
 
 
 class Model(NamedTuple):
@@ -84,26 +86,39 @@ class TextScorer:
     def __init__(self, model: Model):
         self.model, self.subwords = model, Subwords(model.ranks)
         self.common = {w: i for i, w in enumerate(model.common)}
+        # The last row, number -1, stands for all other words: they tell nothing of the language.
+        self.chances = np.vstack([model.chances, np.zeros(len(model.languages))]).astype(np.float32)
+        self.logs = np.log(np.vstack([model.chances, np.ones(len(model.languages))])).astype(np.float32)
         self.forget()
 
     def forget(self) -> None:
         self.known = {END: 0}
         self.pieces = [np.array([attention.END], np.int16).tobytes()]
-        self.rare, self.row = np.zeros(1), np.array([self.common.get(END, -1)])
+        self.sizes, self.rare, self.row = np.ones(1, np.int64), np.zeros(1), np.array([self.common.get(END, -1)])
 
     def learn(self, words: set[bytes]) -> None:
         new = [w for w in words if w not in self.known]
         if not new:
             return
-        ids = self.subwords.split(new)
-        flat, sizes = np.concatenate(ids), np.array([len(i) for i in ids])
-        starts = np.cumsum(sizes) - sizes
-        raw = self.model.classes[flat].tobytes()
+        ids, starts = self.subwords.split(new)
+        ends = np.append(starts[1:], len(ids))
+        raw = self.model.classes[ids].tobytes()
         self.known.update(zip(new, range(len(self.pieces), len(self.pieces) + len(new)), strict=True))
-        self.pieces += [raw[2 * a:2 * b] for a, b in zip(starts.tolist(), (starts + sizes).tolist(), strict=True)]
-        self.rare = np.append(self.rare, np.add.reduceat(self.model.rare[flat], starts))
+        self.pieces += [raw[2 * a:2 * b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        self.sizes = np.append(self.sizes, ends - starts)
+        self.rare = np.append(self.rare, np.add.reduceat(self.model.rare[ids], starts))
         self.row = np.append(self.row, [self.common.get(w, -1) for w in new])
 
+    def usual_chances(self, row: np.ndarray) -> np.ndarray:
+        """The probability of each common word of a text, languages weighed by the words before it."""
+        belief = np.empty((len(row), len(self.model.languages)), np.float32)
+        belief[0] = np.log(self.model.languages)
+        np.cumsum(self.logs.take(row[:-1], 0, mode="wrap"), axis=0, out=belief[1:])
+        belief[1:] += belief[0]
+        belief -= belief.max(axis=1, keepdims=True)
+        np.exp(belief, out=belief)
+        return np.einsum("ij,ij->i", belief, self.chances.take(row, 0, mode="wrap")) / belief.sum(axis=1)
+
     def score(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """By text: its log10 probability; by word: log10 probability parts and common-word number."""
         if len(self.known) > REMEMBERED:
@@ -112,18 +127,13 @@ class TextScorer:
         at = [[self.known[w] for w in words] for words in texts]
         flat = np.concatenate([np.array(a) for a in at])
         pieces = [np.frombuffer(b"".join([self.pieces[i] for i in a]), np.int16) for a in at]
-        sizes = np.array([len(p) // 2 for p in self.pieces])[flat]
+        sizes = self.sizes[flat]
         spelled = np.add.reduceat(attention.log_chances(self.model.weights, pieces), np.cumsum(sizes) - sizes)
         spelled = spelled + self.rare[flat]
 
         ends = np.cumsum([len(a) for a in at])
         starts, row = np.concatenate(([0], ends[:-1])), self.row[flat]
-        chances = np.where((row >= 0)[:, None], self.model.chances[row], 0)
-        heard = np.log(np.where((row >= 0)[:, None], chances, 1))
-        before = np.cumsum(heard, axis=0) - heard
-        before += np.log(self.model.languages) - np.repeat(before[starts], ends - starts, axis=0)
-        belief = np.exp(before - before.max(axis=1, keepdims=True))
-        usual = (belief * chances).sum(axis=1) / belief.sum(axis=1)
+        usual = np.concatenate([self.usual_chances(row[a:b]) for a, b in zip(starts, ends, strict=True)])
         with np.errstate(divide="ignore"):
             logs = np.logaddexp(np.log(COMMON_SHARE * usual), np.log(1 - COMMON_SHARE) + spelled) / np.log(10)
         return np.add.reduceat(logs, starts), row, starts
@@ -160,7 +170,7 @@ def _count_rows(counts: list[Counter]) -> Iterator[pa.RecordBatch]:
 def fit(texts: list[bytes], counts: DataFrame, ranks: bytes) -> Model:
     """Train the attention model on some texts and take the common words from the counts."""
     subwords = Subwords(ranks)
-    ids = [np.concatenate([np.empty(0, np.int64), *subwords.split(words_of(t)[:-1])]) for t in texts]
+    ids = [subwords.split(words_of(t)[:-1])[0] for t in texts]
     seen = np.bincount(np.concatenate([np.empty(0, np.int64), *ids]), minlength=subwords.size)
     own = np.argsort(-seen, kind="stable")[:attention.OTHER]
     classes = np.full(subwords.size, attention.OTHER, np.int16)
