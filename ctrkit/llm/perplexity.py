@@ -34,6 +34,8 @@ MARGIN = 1.15
 HELD_OUT = 4
 # Short texts vary by chance; each is judged as if so many characters of usual text followed it.
 STEADY_CHARS = 100
+# The model is trained on about so many trusted texts at most, chosen by hash.
+MAX_TRAINING_TEXTS = 20_000
 # Characters that a task counts at once.
 CHUNK_CHARS = 4_000_000
 
@@ -165,11 +167,13 @@ def _perplexity(logs: np.ndarray, usual: float) -> float:
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  lang_col: str = "lang", quantile: float = QUANTILE) -> DataFrame:
+                  lang_col: str = "lang", quantile: float = QUANTILE,
+                  max_training_texts: int = MAX_TRAINING_TEXTS) -> DataFrame:
     """Keep the documents that read like trusted text of their language.
 
     ``trusted`` lists the ids of trusted documents; the model learns from the
-    whole text of most of them, the others set the thresholds.  Returns ``(id_col, lang, perplexity, threshold, kept)``
+    whole text of at most about ``max_training_texts`` of them, and one in
+    ``HELD_OUT`` sets the thresholds instead.  Returns ``(id_col, lang, perplexity, threshold, kept)``
     per row of ``docs``.  A document is kept if its perplexity is at most
     ``MARGIN`` times the quantile of its language's trusted texts, or of all
     trusted texts if that language has none; a null language is a language of its own.
@@ -181,7 +185,10 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
                        F.col(text_col).alias("text"))
     trusted = materialize(trusted.select(F.col(id_col).cast("long").alias("id")).distinct(), "trusted_ids")
     held_out = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0
-    counts = materialize(count_grams(rows.join(trusted.where(~held_out), "id", "left_semi")), "gram_counts")
+    lessons = trusted.where(~held_out)
+    part = F.pmod(F.xxhash64("id", F.lit("training")), F.lit(1_000_000)) < (
+        1_000_000 * max_training_texts / max(lessons.count(), 1))
+    counts = materialize(count_grams(rows.join(F.broadcast(lessons.where(part)), "id", "left_semi")), "gram_counts")
     table, seen = log_table(build_levels(counts)), counts.toPandas()
     usual = float(np.average(table[seen["gram"]], weights=seen["n"])) if len(seen) else 0.0
     scores = materialize(perplexities(rows, table, usual), "perplexities")
