@@ -131,13 +131,13 @@ def log_table(levels: list[Level]) -> np.ndarray:
     """The log10 probability of every possible n-gram; its size depends on ``CLASSES`` only."""
     table = None
     for order, (chances, contexts) in enumerate(levels, 1):
-        if contexts is None:
-            now = np.full(CLASSES, 1 / CLASSES, np.float32)
+        seen = chances.toPandas()
+        if contexts is None:  # classes never seen share what the others leave
+            now = np.full(CLASSES, (1 - seen["p"].sum()) / max(CLASSES - len(seen), 1), np.float32)
         else:
             rest, known = np.ones(CLASSES**(order - 1), np.float32), contexts.select("context", "rest").toPandas()
             rest[known["context"]] = known["rest"]
             now = (rest.reshape(CLASSES, -1)[:, :, None] * table.reshape(1, -1, CLASSES)).ravel()
-        seen = chances.toPandas()
         now[seen["gram"]] = seen["p"]
         table = now
     return np.log10(table, out=table)

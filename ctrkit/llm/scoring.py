@@ -179,7 +179,12 @@ def fit(texts: list[bytes], counts: DataFrame, ranks: bytes) -> Model:
     rare = np.where(classes == attention.OTHER, np.log(np.maximum(rest, SMOOTHING) / rest.sum()), 0)
     weights = attention.train([classes[i] for i in ids])
 
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    # Counts fall into narrow classes; the cut is the lowest class that keeps the number of words in bounds.
+    size = F.floor(F.log2("n") * 16)
+    sizes = counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect()
+    within = [r["size"] for r, n in zip(sizes, np.cumsum([r["count"] for r in sizes]), strict=True) if n <= COMMON_WORDS]
+    common = counts.where(size >= (within or [sizes[0]["size"]])[-1]).toPandas().sort_values(
+        ["n", "word"], ascending=[False, True])
     by_language = np.stack(common["by_language"].to_numpy()).astype(float)
     total = by_language.sum(axis=0)
     chances = (by_language + SMOOTHING / len(common)) / (total + SMOOTHING)
