@@ -67,8 +67,7 @@ def discretize(df: DataFrame, cols: Sequence[str],
     })
 
 
-def bounds_from_table(bucket_bounds: DataFrame, rule: str,
-                      max_rows: int = 10_000) -> list[float]:
+def bounds_from_table(bucket_bounds: DataFrame, rule: str) -> list[float]:
     """Read one rule's ordered boundaries from a ``bucket_bounds`` table.
 
     Boundary lists are configuration: a few hundred values at most, so they
@@ -76,7 +75,5 @@ def bounds_from_table(bucket_bounds: DataFrame, rule: str,
     """
     rows = (bucket_bounds.where(F.col("rule") == rule)
             .dropDuplicates(["rule", "idx"])
-            .orderBy("idx").select("bound").limit(max_rows + 1).collect())
-    if len(rows) > max_rows:
-        raise ValueError(f"boundary list {rule!r} is larger than {max_rows}")
+            .orderBy("idx").select("bound").collect())
     return [float(r[0]) for r in rows]

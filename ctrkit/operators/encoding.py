@@ -25,7 +25,6 @@ VALUE_SEP = "\x02"
 TOKEN_SEP = "\x01\x01"
 EMB_DIM = 9
 PACKED_FIELDS = ("user_id", "requestid", "combination_un_id", "is_click", "features")
-MAX_SPEC_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -57,10 +56,7 @@ class FeatureSpec:
     @classmethod
     def from_tables(cls, feature_spec: DataFrame,
                     bucket_bounds: DataFrame | None = None) -> FeatureSpec:
-        rows = (feature_spec.dropDuplicates(["feature_pos"]).orderBy("feature_pos")
-                .limit(MAX_SPEC_ROWS + 1).collect())
-        if len(rows) > MAX_SPEC_ROWS:
-            raise ValueError("feature spec is unexpectedly large")
+        rows = (feature_spec.dropDuplicates(["feature_pos"]).orderBy("feature_pos").collect())
         feats = tuple(Feature(r["feature_pos"], r["name"], r["feature_group"], r["kind"],
                               r["tag"], r["slot"]) for r in rows)
         slotted = [f.pos for f in sorted((f for f in feats if f.slot is not None),

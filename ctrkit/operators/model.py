@@ -46,9 +46,6 @@ class ModelConfig:
     seed: int = 7
     init_mean: float = 0.0
     init_std: float = 0.05
-    # Upper bound on gradient tasks per round: each task ships one dense
-    # gradient, so this caps the per-round gradient shuffle.
-    max_gradient_tasks: int = 256
 
 
 @dataclass
@@ -189,15 +186,8 @@ def row_inputs(rows: DataFrame, table: DataFrame, n_slots: int, keys: list[str],
 GRAD_SCHEMA = "kind int, token string, chunk int, values array<float>, blob binary, n long"
 
 
-def gradient_pass(inputs: DataFrame, weights_bc, total: int, dim: int,
-                  max_tasks: int | None = None) -> DataFrame:
-    """One forward/backward pass; dense chunks (kind 0) and token grads (kind 1).
-
-    ``max_tasks`` caps the number of tasks (a shuffle-free coalesce), since
-    every task emits one full dense gradient.
-    """
-    if max_tasks:
-        inputs = inputs.coalesce(max_tasks)
+def gradient_pass(inputs: DataFrame, weights_bc, total: int, dim: int) -> DataFrame:
+    """One forward/backward pass; dense chunks (kind 0) and token grads (kind 1)."""
     def run(batches):
         import pandas as pd
         weights = weights_bc.value
@@ -241,19 +231,27 @@ def gradient_pass(inputs: DataFrame, weights_bc, total: int, dim: int,
     return inputs.select("label", "tokens", "x").mapInPandas(run, GRAD_SCHEMA)
 
 
+# Partial sums per chunk of the dense gradient, so that no group holds every task's copy.
+PARTIAL_SUMS = 64
+
+
 def sum_chunks(chunks: DataFrame) -> DataFrame:
     """Element-wise sum of the dense gradient chunks, per chunk id.
 
-    Chunks travel as float32 bytes; each group holds one chunk per input
-    partition, so its size is bounded by the partition count.
+    Chunks travel as float32 bytes, one per task and chunk id.  They are
+    summed in two steps: within ``PARTIAL_SUMS`` parts of the tasks first,
+    then across the parts.
     """
     def add(pdf):
         import pandas as pd
-        parts = [np.frombuffer(b, dtype=np.float32) for b in pdf["blob"]]
-        total = np.sum(np.stack(parts), axis=0).astype(np.float32)
+        total = np.zeros(len(pdf["blob"].iloc[0]) // 4, np.float32)
+        for blob in pdf["blob"]:
+            total += np.frombuffer(blob, dtype=np.float32)
         return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "blob": [total.tobytes()]})
-    return chunks.select("chunk", "blob").groupBy("chunk").applyInPandas(
+    part = F.pmod(F.xxhash64("blob"), F.lit(PARTIAL_SUMS))
+    partial = chunks.select("chunk", "blob", part.alias("part")).groupBy("chunk", "part").applyInPandas(
         add, "chunk int, blob binary")
+    return partial.groupBy("chunk").applyInPandas(add, "chunk int, blob binary")
 
 
 def adam_table(table: DataFrame, grads: DataFrame, step: int, cfg: ModelConfig,

@@ -257,21 +257,20 @@ def _merge_sides(sides: DataFrame, as_of: Column) -> DataFrame:
     """Sum tagged sides per key; drop values <= 0 where both sides had the dim.
 
     ``sides`` has deviceid, event, dim, value, weight, last_active and
-    ``side`` (0 or 1).  Device-level and dim-level facts come from windows
-    partitioned by device: a device's rows are exactly its one document.
+    ``side`` (0 or 1).  A device's last activity is aggregated on its own and
+    joined back, so a device with very many values is never in one task.
     """
     keyed = sides.groupBy("deviceid", "event", "dim", "value").agg(
         F.sum("weight").alias("weight"),
-        F.max("last_active").alias("la"),
         F.max(F.when(F.col("side") == 0, 1).otherwise(0)).alias("s0"),
         F.max(F.when(F.col("side") == 1, 1).otherwise(0)).alias("s1"))
     dim_w = Window.partitionBy("deviceid", "event", "dim")
-    dev_w = Window.partitionBy("deviceid")
+    active = sides.groupBy(F.col("deviceid").alias("_device")).agg(F.max("last_active").alias("_active"))
     both = (F.max("s0").over(dim_w) == 1) & (F.max("s1").over(dim_w) == 1)
-    out = keyed.select(
-        "deviceid", "event", "dim", "value", "weight",
-        F.max("la").over(dev_w).alias("last_active"),
-        (F.col("dim").isNotNull() & both & (F.col("weight") <= 0)).alias("drop"))
+    judged = keyed.withColumn("both", both)
+    out = judged.join(active, F.col("deviceid").eqNullSafe(F.col("_device"))).select(
+        "deviceid", "event", "dim", "value", "weight", F.col("_active").alias("last_active"),
+        (F.col("dim").isNotNull() & F.col("both") & (F.col("weight") <= 0)).alias("drop"))
     return out.where(~F.col("drop")).select(
         as_of.alias("as_of"), "deviceid", "event", "dim", "value", "weight",
         "last_active")

@@ -26,6 +26,10 @@ def _packed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "packed_samples")
 
 
+# Parts that a shard is ranked in.
+HASH_RANGES = 4096
+
+
 def good_samples(spark: SparkSession, base_dir: str, spec: E.FeatureSpec,
                  check_label: bool = False) -> DataFrame:
     return E.good_lines(_packed(spark, base_dir), spec.width, check_label)
@@ -195,20 +199,20 @@ def shard_and_batch(spark: SparkSession, base_dir: str, workers: int = 4,
                     batch: int = 1024, epochs: int = 1, seed: int = 0) -> DataFrame:
     """Good lines split among ``workers`` and cut into batches per epoch.
 
-    A line's shard is a seeded hash of its row id and the epoch.  Positions
-    inside a shard come from a per-partition rank plus per-(shard,
-    partition) offsets (a table of workers x partitions rows), so no window
-    ever holds a whole shard.
+    A line's shard and order follow from a seeded hash of the line and the
+    epoch, so the same seed gives the same batches however the files are
+    split.  Positions inside a shard come from a rank within ``HASH_RANGES``
+    ranges of the hash plus an offset per range, so no window ever holds a
+    whole shard.
     """
     spec = feature_spec(spark, base_dir, with_bounds=False)
-    good = (good_samples(spark, base_dir, spec)
-            .select("idx_date", "requestid")
-            .withColumn("_rid", F.monotonically_increasing_id())
-            .withColumn("_part", F.spark_partition_id()))
-    rows = good.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-    rows = (rows.withColumn("_h", F.xxhash64(F.lit(seed), F.col("epoch"), F.col("_rid")))
-            .withColumn("shard", F.pmod(F.col("_h"), F.lit(workers)).cast("int")))
-    local_w = Window.partitionBy("epoch", "shard", "_part").orderBy("_h", "_rid")
+    rows = (good_samples(spark, base_dir, spec)
+            .select("idx_date", "requestid", F.xxhash64("idx_date", "line").alias("_line"))
+            .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+            .withColumn("_h", F.xxhash64(F.lit(seed), F.col("epoch"), F.col("_line")))
+            .withColumn("shard", F.pmod(F.col("_h"), F.lit(workers)).cast("int"))
+            .withColumn("_part", F.pmod(F.xxhash64("_h"), F.lit(HASH_RANGES))))
+    local_w = Window.partitionBy("epoch", "shard", "_part").orderBy("_h", "idx_date", "requestid")
     rows = rows.withColumn("_local", F.row_number().over(local_w) - 1)
     counts = rows.groupBy("epoch", "shard", "_part").agg(F.count(F.lit(1)).alias("_n"))
     off_w = (Window.partitionBy("epoch", "shard").orderBy("_part")
@@ -216,7 +220,7 @@ def shard_and_batch(spark: SparkSession, base_dir: str, workers: int = 4,
     offsets = counts.select("epoch", "shard", "_part",
                             F.coalesce(F.sum("_n").over(off_w), F.lit(0)).alias("_off"))
     g = F.col("_off") + F.col("_local")
-    return (rows.join(F.broadcast(offsets), ["epoch", "shard", "_part"])
+    return (rows.join(offsets, ["epoch", "shard", "_part"])
             .select("idx_date", "requestid", F.col("epoch").cast("int"), "shard",
                     F.floor(g / batch).cast("long").alias("batch"),
                     F.pmod(g, F.lit(batch)).cast("int").alias("pos")))

@@ -11,8 +11,10 @@ each round's recomputation local after an executor loss.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +59,7 @@ class Trainer:
         self.table = ML.start_table(table, self.cfg.dim)
         self.table_path = None
         self._k = 0
+        self.run = uuid.uuid4().hex[:12]  # a resumed run leaves the tables of saved days alone
         self.trained: list[str] = []
         self._resume()
 
@@ -68,7 +71,7 @@ class Trainer:
 
     # ---- persistence
     def _persist_table(self, table: DataFrame, name: str) -> DataFrame:
-        path = f"{self.state}/work/{name}"
+        path = f"{self.state}/work/{self.run}/{name}"
         table.write.mode("overwrite").parquet(path)
         self.table_path = path
         return self.spark.read.parquet(path)
@@ -92,7 +95,7 @@ class Trainer:
     def _resume(self) -> None:
         try:
             saved = self.spark.read.parquet(f"{self.state}/dense")
-        except Exception:  # nothing saved yet
+        except AnalysisException:  # nothing saved yet
             return
         days = sorted(r[0] for r in saved.select("day").distinct().collect())
         if not days:
@@ -130,7 +133,7 @@ class Trainer:
         inputs = ML.row_inputs(rows, self.table, self.n_slots, KEYS, cfg)
         self._k += 1
         grads = self._persist_table(
-            ML.gradient_pass(inputs, bc, n, cfg.dim, cfg.max_gradient_tasks), f"grads-{self._k}")
+            ML.gradient_pass(inputs, bc, n, cfg.dim), f"grads-{self._k}")
         timer.mark("gradients")
         chunks = ML.sum_chunks(grads.where(F.col("kind") == 0)).collect()
         timer.mark("dense sum")
@@ -205,7 +208,7 @@ def _setup(spark: SparkSession, base_dir: str, job: str, cfg: ML.ModelConfig | N
     try:
         rows = spark.read.parquet(f"{store}/rows").withColumn(
             "idx_date", F.col("idx_date").cast("string"))
-    except Exception:  # first use of this store
+    except AnalysisException:  # first use of this store
         rows = training_rows(spark, base_dir, spec, f"{store}/rows")
     table = read_table(spark, base_dir, "embedding_state").select("token", "emb", "last_seen")
     trainer = Trainer(spark, spec, table, f"{store}/state", cfg)
@@ -250,13 +253,18 @@ def train_click_model(spark: SparkSession, base_dir: str, holdout: str | None =
 
 
 def score_samples(spark: SparkSession, base_dir: str, holdout: str | None = None,
-                  cfg: ML.ModelConfig | None = None) -> DataFrame:
-    """Score the held-out day with a model trained on the days before it."""
+                  cfg: ML.ModelConfig | None = None, score_days: list[str] | None = None) -> DataFrame:
+    """Score the samples of all days, or of ``score_days``, with one trained model.
+
+    The model is trained on the days before ``holdout``, by default the last
+    day, so that day's scores are free of lookahead.
+    """
     _, _, rows, trainer = _setup(spark, base_dir, "score_samples", cfg)
     days = _days(rows)
     holdout = holdout or days[-1]
     train_through(trainer, rows, [d for d in days if d < holdout])
-    return trainer.score(rows.where(F.col("idx_date") == holdout)).drop("_rid")
+    wanted = rows if score_days is None else rows.where(F.col("idx_date").isin(score_days))
+    return trainer.score(wanted).drop("_rid")
 
 
 def day_metrics(pred: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -273,7 +274,7 @@ def _run_gated_days(spark: SparkSession, task: str, log: DataFrame, rows: DataFr
 def _read_samples(spark: SparkSession, path: str) -> DataFrame:
     try:
         df = spark.read.parquet(path)
-    except Exception:  # nothing was emitted
+    except AnalysisException:  # nothing was emitted
         return None
     return df
 
@@ -320,14 +321,14 @@ def run_cvr_sample_days(spark: SparkSession, base_dir: str, out_path: str,
                         dedupe: bool = False, task: str = "cvr_samples") -> list[tuple]:
     """Build CVR sample days whose seven-day conversion window has passed.
 
-    A click day d is buildable once conversions filed on d+6 or later have
-    been seen.
+    A click day d is buildable once a conversion filed after d+6 has been
+    seen, as conversions of d+6 may arrive until that day ends.
     """
     log = _ad_log(spark, base_dir)
     conv = read_table(spark, base_dir, "conversion_log")
     latest = conv.select(F.max(day_from_yyyymmdd(F.col("day"))).alias("m"))
     buildable = (log.select("p_day").distinct()
-                 .join(latest, F.date_add("p_day", S.ATTRIBUTION_DAYS - 1) <= F.col("m"))
+                 .join(latest, F.date_add("p_day", S.ATTRIBUTION_DAYS - 1) < F.col("m"))
                  .select(F.date_format("p_day", "yyyyMMdd").alias("day")))
     rows = S.attribute_conversions(S.select_clicks(log), conv, dedupe=dedupe).drop(
         "matched_day")

@@ -57,7 +57,9 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can read the path."""
+    """Strip a ``file:`` scheme so Python file APIs can read the path; other URIs stay as they are."""
+    if "://" in path and not path.startswith("file:"):
+        return path
     if path.startswith("file:"):
         path = path[5:]
         while path.startswith("//"):
