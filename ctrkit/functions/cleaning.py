@@ -108,8 +108,3 @@ def partition_day(year: str = "year", month: str = "month",
 def day_from_yyyymmdd(c: Column) -> Column:
     """A ``yyyyMMdd`` string as a date; anything else gives NULL."""
     return F.try_to_date(c, "yyyyMMdd")
-
-
-def yyyymmdd(c: Column) -> Column:
-    """A date written as ``yyyyMMdd``."""
-    return F.date_format(c, "yyyyMMdd")

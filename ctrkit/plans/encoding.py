@@ -63,6 +63,17 @@ def _sql_tokens() -> str:
             f"CASE WHEN m.kind IN ('count', 'ratio') THEN {bucket} ELSE v[m.pos] END)")
 
 
+# One row per good line and model slot: the value as written and its token.
+SLOT_TOKENS_SQL = _SQL_LINES + f"""
+, slot_tokens AS (
+  SELECT idx_date, unnest({_sql_tokens()}) AS token,
+         unnest(list_transform(meta.mlist, lambda m: m.slot)) AS slot,
+         unnest(list_transform(meta.mlist, lambda m: m.name)) AS name,
+         unnest(list_transform(meta.mlist, lambda m: v[m.pos])) AS value
+  FROM good, meta, cb, rb)
+"""
+
+
 SPLIT_MALFORMED_SQL = """
 WITH w AS (SELECT count(*) AS width FROM feature_spec),
 p AS (SELECT idx_date, string_split(line, chr(9)) AS f FROM packed_samples),

@@ -18,7 +18,8 @@ from ctrkit.operators import samples as S
 from ctrkit.plans.sqltext import PARTITION_DAY
 from ctrkit.session import materialize, run_folder
 from ctrkit.sources import profile_store
-from ctrkit.sources.tables import read_table
+from ctrkit.sources.samplesets import append_bookkeeping, finished_days, read_bookkeeping
+from ctrkit.sources.tables import read_table, scan_days
 
 
 def _snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -289,13 +290,16 @@ def rebuild_profiles_as_of(spark: SparkSession, base_dir: str, days=None,
     return PR.profiles_as_of(counts, days, rate, ttl)
 
 
-def write_profile_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+def write_profile_snapshot(spark: SparkSession, base_dir: str, snapshot_day: str | None = None,
+                           out: str | None = None) -> DataFrame:
     """Stored lines loaded and written back as text, one folder per day.
 
-    Returns (as_of, deviceid, line) of what was written.
+    Writes ``snapshot_day`` (``yyyyMMdd``), by default every stored day, under
+    ``out``, by default a new folder.  Returns (as_of, deviceid, line) of what
+    was written.
     """
-    flat = PR.load_profile_snapshot(_snapshot(spark, base_dir))
-    root = run_folder(spark, "profile_snapshots")
+    flat = PR.load_profile_snapshot(_snapshot(spark, base_dir), snapshot_day)
+    root = out or run_folder(spark, "profile_snapshots")
     profile_store.write_snapshots(flat, root)
     return profile_store.read_snapshot_lines(spark, root)
 
@@ -362,11 +366,11 @@ HAVING max({t}) <= 0
 
 def run_profile_sample_days(spark: SparkSession, base_dir: str, out_path: str,
                             bookkeeping_path: str, min_rows: int = S.CTR_MIN_ROWS,
-                            k: int = PR.TOP_K, lag: int = 2,
+                            k: int = PR.TOP_K, lag: int = 2, start=None, end=None,
                             task: str = "profile_samples") -> list[tuple]:
     """Build the profile-sample days that have input and are not finished."""
     from ctrkit.plans.samples import _run_gated_days
-    log = S.with_partition_day(read_table(spark, base_dir, "labelled_log"))
+    log = S.with_partition_day(scan_days(read_table(spark, base_dir, "labelled_log"), start, end))
     rows = S.filter_valid_traffic(log)
     feats = profile_feature_rows(spark, base_dir, k)
 
@@ -379,17 +383,16 @@ def run_profile_sample_days(spark: SparkSession, base_dir: str, out_path: str,
 
 
 def run_user_profile_days(spark: SparkSession, base_dir: str, out_path: str,
-                          bookkeeping_path: str, task: str = "user_profile",
+                          bookkeeping_path: str, start=None, end=None, task: str = "user_profile",
                           rate: float = PR.DECAY_RATE, ttl: int = PR.TTL_DAYS) -> list[tuple]:
     """Write the profile snapshots of days with input and no finished snapshot.
 
     Snapshots come from the closed form over all daily counts up to each
     day, so missing days can be built in one job in any order.
     """
-    from ctrkit.sources.samplesets import append_bookkeeping, finished_days, read_bookkeeping
     log = _ad_log(spark, base_dir)
     done = finished_days(read_bookkeeping(spark, bookkeeping_path), task)
-    todo = (log.select(F.date_format("p_day", "yyyyMMdd").alias("day")).distinct()
+    todo = (scan_days(log, start, end).select(F.date_format("p_day", "yyyyMMdd").alias("day")).distinct()
             .join(done, "day", "left_anti"))
     days = sorted(dt.datetime.strptime(r[0], "%Y%m%d").date() for r in todo.collect())
     if not days:
@@ -403,3 +406,30 @@ def run_user_profile_days(spark: SparkSession, base_dir: str, out_path: str,
              for d in days]
     append_bookkeeping(spark, bookkeeping_path, marks)
     return marks
+
+
+def catch_up_profiles(spark: SparkSession, base_dir: str, stored_day: str = "20250228", last_day: str = "20250331",
+                      rate: float = PR.DECAY_RATE, ttl: int = PR.TTL_DAYS, out: str | None = None) -> DataFrame:
+    """Continue a stored profile snapshot through all log days up to ``last_day``.
+
+    Each day reads the snapshot written for the day before, ages it, adds the
+    day's counts and writes its own snapshot as text lines under ``out`` (by
+    default a new folder).  Only then is the day marked finished, so a rerun
+    over the same folder continues after the last finished day.  Days without
+    events age everyone.  Returns the rows of ``last_day``'s snapshot.
+    """
+    root = out or run_folder(spark, "caught_up_profiles")
+    snapshots, book, task = f"{root}/snapshots", f"{root}/bookkeeping", f"profiles_from_{stored_day}"
+    first, last = (dt.datetime.strptime(d, "%Y%m%d").date() for d in (stored_day, last_day))
+    done = {row["day"] for row in finished_days(read_bookkeeping(spark, book), task).collect()}
+    state = PR.load_profile_snapshot(_snapshot(spark, base_dir), stored_day)
+    day, counts = first, None
+    while day < last:
+        day += dt.timedelta(days=1)
+        key = f"{day:%Y%m%d}"
+        if key not in done:
+            counts = counts or materialize(PR.daily_profile(scan_days(_ad_log(spark, base_dir), day, last)), "daily_counts")
+            profile_store.write_snapshot_day(PR.advance_profile(state, counts, day, rate, ttl), snapshots, day)
+            append_bookkeeping(spark, book, [(task, key, "done", None)])
+        state = profile_store.read_snapshot_rows(spark, snapshots, day)
+    return state.select(F.lit(last).alias("as_of"), *PR.FLAT_COLUMNS[1:])

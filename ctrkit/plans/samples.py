@@ -23,6 +23,7 @@ from ctrkit.session import run_folder
 from ctrkit.sources.samplesets import (append_bookkeeping, finished_days,
                                        read_bookkeeping, write_day_partitions)
 from ctrkit.sources.tables import read_table
+from ctrkit.sources.tables import scan_days as scan_log_days
 
 AD_LOG_COLUMNS = (
     "request_id", "year", "month", "day", "hour", "ts", "show_type", "click_type",
@@ -38,6 +39,14 @@ def _ad_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.with_partition_day(read_table(spark, base_dir, "ad_log"))
 
 
+SCAN_DAYS_SQL = "SELECT * FROM ad_log WHERE year || month || day BETWEEN '20250308' AND '20250314'"
+
+
+def scan_days(spark: SparkSession, base_dir: str, start="20250308", end="20250314") -> DataFrame:
+    """The serving log as filed under the days ``start`` to ``end``, both inclusive."""
+    return scan_log_days(read_table(spark, base_dir, "ad_log"), start, end)
+
+
 def _labelled_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.with_partition_day(read_table(spark, base_dir, "labelled_log"))
 
@@ -235,11 +244,7 @@ def run_ctr_sample_days(spark: SparkSession, base_dir: str, out_path: str,
 
     Returns the bookkeeping rows appended (task, day, status, row_count).
     """
-    log = _ad_log(spark, base_dir)
-    if start is not None:
-        log = log.where(F.col("p_day") >= F.lit(start).cast("date"))
-    if end is not None:
-        log = log.where(F.col("p_day") <= F.lit(end).cast("date"))
+    log = scan_log_days(_ad_log(spark, base_dir), start, end)
     return _run_gated_days(spark, task, log, S.label_impressions(log), min_rows,
                            out_path, bookkeeping_path)
 
@@ -279,10 +284,14 @@ def _read_samples(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
-def build_ctr_samples(spark: SparkSession, base_dir: str,
-                      min_rows: int = S.CTR_MIN_ROWS) -> DataFrame:
-    """Daily CTR samples written as a day-partitioned set; returns its rows."""
-    root = run_folder(spark, "ctr_samples")
+def build_ctr_samples(spark: SparkSession, base_dir: str, min_rows: int = S.CTR_MIN_ROWS,
+                      out: str | None = None) -> DataFrame:
+    """Daily CTR samples written as a day-partitioned set; returns its rows.
+
+    The set and its bookkeeping live in ``out``, where a rerun skips finished
+    days; by default in a new folder.
+    """
+    root = out or run_folder(spark, "ctr_samples")
     run_ctr_sample_days(spark, base_dir, f"{root}/samples", f"{root}/bookkeeping",
                         min_rows=min_rows)
     written = _read_samples(spark, f"{root}/samples")
@@ -318,13 +327,14 @@ BUILD_CVR_SAMPLES_SQL = _cvr_sample_sql(S.CVR_MIN_ROWS)
 
 def run_cvr_sample_days(spark: SparkSession, base_dir: str, out_path: str,
                         bookkeeping_path: str, min_rows: int = S.CVR_MIN_ROWS,
-                        dedupe: bool = False, task: str = "cvr_samples") -> list[tuple]:
+                        dedupe: bool = False, start=None, end=None,
+                        task: str = "cvr_samples") -> list[tuple]:
     """Build CVR sample days whose seven-day conversion window has passed.
 
     A click day d is buildable once a conversion filed after d+6 has been
     seen, as conversions of d+6 may arrive until that day ends.
     """
-    log = _ad_log(spark, base_dir)
+    log = scan_log_days(_ad_log(spark, base_dir), start, end)
     conv = read_table(spark, base_dir, "conversion_log")
     latest = conv.select(F.max(day_from_yyyymmdd(F.col("day"))).alias("m"))
     buildable = (log.select("p_day").distinct()
@@ -336,12 +346,16 @@ def run_cvr_sample_days(spark: SparkSession, base_dir: str, out_path: str,
                            bookkeeping_path, buildable=buildable)
 
 
-def build_cvr_samples(spark: SparkSession, base_dir: str,
-                      min_rows: int = S.CVR_MIN_ROWS) -> DataFrame:
-    """Daily CVR samples written as a day-partitioned set; returns its rows."""
-    root = run_folder(spark, "cvr_samples")
+def build_cvr_samples(spark: SparkSession, base_dir: str, min_rows: int = S.CVR_MIN_ROWS,
+                      dedupe: bool = False, out: str | None = None) -> DataFrame:
+    """Daily CVR samples written as a day-partitioned set; returns its rows.
+
+    The set and its bookkeeping live in ``out``, where a rerun skips finished
+    days; by default in a new folder.
+    """
+    root = out or run_folder(spark, "cvr_samples")
     run_cvr_sample_days(spark, base_dir, f"{root}/samples", f"{root}/bookkeeping",
-                        min_rows=min_rows)
+                        min_rows=min_rows, dedupe=dedupe)
     written = _read_samples(spark, f"{root}/samples")
     if written is None:
         return (S.build_cvr_samples(_ad_log(spark, base_dir),
@@ -352,57 +366,61 @@ def build_cvr_samples(spark: SparkSession, base_dir: str,
 
 # ---------------------------------------------------------------- backfill
 
-TASKS = ("ctr_samples", "cvr_samples", "profile_samples", "user_profile")
+# The log whose days each daily task turns into output.
+TASK_INPUTS = {"ctr_samples": "ad_log", "cvr_samples": "ad_log",
+               "profile_samples": "labelled_log", "user_profile": "ad_log"}
 
 BACKFILL_MISSING_DAYS_SQL = f"""
-WITH d AS (SELECT strftime({PARTITION_DAY}, '%Y%m%d') AS day, count(*) AS input_rows
-           FROM ad_log GROUP BY 1),
-t AS (SELECT unnest(['ctr_samples', 'cvr_samples', 'profile_samples', 'user_profile'])
-      AS task)
-SELECT t.task, d.day, d.input_rows FROM t, d
-WHERE NOT EXISTS (SELECT 1 FROM done_days x WHERE x.task = t.task AND x.day = d.day
+WITH d AS (
+  SELECT unnest(['ctr_samples', 'cvr_samples', 'user_profile']) AS task, day, input_rows
+  FROM (SELECT year || month || day AS day, count(*) AS input_rows FROM ad_log GROUP BY 1)
+  UNION ALL SELECT 'profile_samples', year || month || day, count(*) FROM labelled_log GROUP BY ALL)
+SELECT d.task, d.day, d.input_rows FROM d
+WHERE NOT EXISTS (SELECT 1 FROM done_days x WHERE x.task = d.task AND x.day = d.day
                   AND x.status IN ('done', 'rejected'))
 """
 
 
-def missing_days(log_days: DataFrame, bookkeeping: DataFrame,
-                 tasks=TASKS) -> DataFrame:
-    """(task, day, input_rows) for days with input and no finished run.
+def missing_days(inputs: DataFrame, bookkeeping: DataFrame) -> DataFrame:
+    """Rows ``(task, day, input_rows)`` of ``inputs`` without a finished run."""
+    finished = bookkeeping.where(F.col("status").isin("done", "rejected")).select("task", "day").distinct()
+    return inputs.join(finished, ["task", "day"], "left_anti").select("task", "day", "input_rows")
 
-    ``log_days`` holds (day yyyyMMdd, input_rows); the task list is a
-    handful of names, so it is a broadcast literal table.
-    """
-    finished = (bookkeeping.where(F.col("status").isin("done", "rejected"))
-                .select("task", "day").distinct())
-    return (log_days.withColumn("task", F.explode(F.array(*[F.lit(t) for t in tasks])))
-            .join(finished, ["task", "day"], "left_anti")
-            .select("task", "day", "input_rows"))
 
+def _task_inputs(spark: SparkSession, base_dir: str, tasks, start, end) -> DataFrame:
+    """Input rows per task and day; each log is counted once."""
+    found = None
+    for log in sorted({TASK_INPUTS[t] for t in tasks}):
+        rows = scan_log_days(read_table(spark, base_dir, log), start, end)
+        names = F.array(*[F.lit(t) for t in tasks if TASK_INPUTS[t] == log])
+        days = (rows.groupBy(F.concat("year", "month", "day").alias("day")).agg(F.count("*").alias("input_rows"))
+                .select(F.explode(names).alias("task"), "day", "input_rows"))
+        found = found.union(days) if found else days
+    return found
 
-def backfill_missing_days(spark: SparkSession, base_dir: str, build: bool = True) -> DataFrame:
-    """Days of each daily task that have input but no finished output.
 
-    With ``build`` the missing days are then built: the stored bookkeeping
-    is copied into a run folder and each task's job builds only its
-    unfinished days, writing data before appending a done or rejected row.
-    Returns the days that were found missing.
+def backfill_missing_days(spark: SparkSession, base_dir: str, task: str | None = None, start=None, end=None,
+                          out: str | None = None) -> DataFrame:
+    """Find the days of each daily task that have input but no finished output, and build them.
+
+    ``task`` is one of ``TASK_INPUTS``, by default all; ``start`` and ``end``
+    are inclusive.  Output and bookkeeping live in ``out``, by default a new
+    folder; a new bookkeeping starts from the table ``done_days``.  A day is
+    marked only after its data is written, so the next run over the same
+    folder builds what an interrupted one left.  Returns the days that were
+    found missing: ``(task, day, input_rows)``.
     """
-    log = _ad_log(spark, base_dir)
-    log_days = (log.groupBy(F.date_format("p_day", "yyyyMMdd").alias("day"))
-                .agg(F.count(F.lit(1)).alias("input_rows")))
-    done = read_table(spark, base_dir, "done_days")
-    missing = missing_days(log_days, done)
-    if not build:
-        return missing
-    root = run_folder(spark, "backfill")
-    # One row per (task, day): a calendar-bounded list, kept for the result.
-    found = missing.collect()
-    done.write.mode("overwrite").parquet(f"{root}/bookkeeping")
-    book = f"{root}/bookkeeping"
-    run_ctr_sample_days(spark, base_dir, f"{root}/ctr_samples", book)
-    run_cvr_sample_days(spark, base_dir, f"{root}/cvr_samples", book)
     from ctrkit.plans import profiles as profile_jobs
-    profile_jobs.run_profile_sample_days(spark, base_dir, f"{root}/profile_samples", book)
-    profile_jobs.run_user_profile_days(spark, base_dir, f"{root}/user_profile", book)
-    return spark.createDataFrame([tuple(r) for r in found],
-                                 "task string, day string, input_rows bigint")
+    builders = {"ctr_samples": run_ctr_sample_days, "cvr_samples": run_cvr_sample_days,
+                "profile_samples": profile_jobs.run_profile_sample_days,
+                "user_profile": profile_jobs.run_user_profile_days}
+    tasks = [task] if task else list(TASK_INPUTS)
+    root = out or run_folder(spark, "backfill")
+    book = f"{root}/bookkeeping"
+    if read_bookkeeping(spark, book).isEmpty():
+        read_table(spark, base_dir, "done_days").write.mode("overwrite").parquet(book)
+    # One row per task and calendar day, read before the builds change it.
+    found = missing_days(_task_inputs(spark, base_dir, tasks, start, end), read_bookkeeping(spark, book)).collect()
+    for name in sorted({row["task"] for row in found}):
+        builders[name](spark, base_dir, f"{root}/{name}", book, start=start, end=end)
+    return spark.createDataFrame([tuple(r) for r in found], "task string, day string, input_rows bigint")

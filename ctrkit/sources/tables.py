@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,37 +23,22 @@ def _as_day(d) -> dt.date:
     return dt.date(int(s[:4]), int(s[4:6]), int(s[6:8]))
 
 
-def day_key(year: str = "year", month: str = "month", day: str = "day") -> Column:
-    """``yyyyMMdd`` built from the partition strings only.
+def scan_days(log: DataFrame, start=None, end=None) -> DataFrame:
+    """Rows filed under the partition days ``start`` to ``end``, both inclusive.
 
-    A predicate on this expression references partition columns alone, so
-    on a year/month/day partitioned table it prunes directories.
+    Days are dates or ``yyyyMMdd`` text; a missing end leaves that side open.
+    The conditions compare the plain year, month and day columns, so Parquet
+    skips the row groups, and a partitioned table the folders, of other days.
     """
-    return F.concat(F.col(year), F.col(month), F.col(day))
-
-
-def scan_day(log: DataFrame, day) -> DataFrame:
-    """Rows filed under one partition day (``date`` or ``yyyyMMdd``)."""
-    d = _as_day(day)
-    return log.where((F.col("year") == f"{d.year:04d}")
-                     & (F.col("month") == f"{d.month:02d}")
-                     & (F.col("day") == f"{d.day:02d}"))
-
-
-def scan_days(log: DataFrame, start=None, end=None, days=None) -> DataFrame:
-    """Rows of an inclusive day range or of an explicit list of days."""
-    key = day_key()
-    if days is not None:
-        return log.where(key.isin([_as_day(d).strftime("%Y%m%d") for d in days]))
-    cond = F.lit(True)
     if start is not None:
-        cond = cond & (key >= _as_day(start).strftime("%Y%m%d"))
+        log = log.where(_beyond(_as_day(start), Column.__gt__, Column.__ge__))
     if end is not None:
-        cond = cond & (key <= _as_day(end).strftime("%Y%m%d"))
-    return log.where(cond)
+        log = log.where(_beyond(_as_day(end), Column.__lt__, Column.__le__))
+    return log
 
 
-def day_range(start, end) -> list[dt.date]:
-    """All calendar days from ``start`` to ``end`` inclusive."""
-    a, b = _as_day(start), _as_day(end)
-    return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
+def _beyond(day: dt.date, past: Callable, reached: Callable) -> Column:
+    """Whether (year, month, day) lies past ``day`` in one direction, or on it."""
+    year, month = F.col("year"), F.col("month")
+    y, m, d = f"{day:%Y-%m-%d}".split("-")
+    return past(year, y) | ((year == y) & (past(month, m) | ((month == m) & reached(F.col("day"), d))))
