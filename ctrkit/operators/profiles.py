@@ -19,6 +19,7 @@ functions on the parsed document, so they need no shuffle at all.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -325,50 +326,80 @@ def day_span(start: Column, end: Column) -> Column:
         F.array().cast("array<date>"))
 
 
-def profiles_as_of(counts: DataFrame, as_of_days: Sequence,
-                   rate: float = DECAY_RATE, ttl: int = TTL_DAYS) -> DataFrame:
-    """Closed form of stepping the daily profile from an empty start.
+def profiles_as_of(counts: DataFrame, as_of_days: Sequence, rate: float = DECAY_RATE, ttl: int = TTL_DAYS,
+                   start: DataFrame | None = None, start_day: dt.date | None = None) -> DataFrame:
+    """Closed form of stepping the daily profile, for many days in one job.
 
     ``counts`` are ``daily_profile`` rows; ``as_of_days`` a list of dates.
-    A device's active days split into runs at gaps of ``ttl + 2`` days or
-    more (its state was dropped in between); a run is visible from its first
-    day until ``ttl`` days after its last.  Each day's count contributes
-    ``cnt * rate ** (D - e)`` to every as-of day D from its day e to the end
-    of its run's visibility, so one ``explode`` of a day range and one
-    aggregation give every snapshot at once.  The as-of day table has one
-    row per requested day (bounded by the calendar) and is broadcast.
+    Stepping begins with the long rows ``start``, the state of ``start_day``,
+    or with nothing.  A device's active days split into runs at gaps of
+    ``ttl + 2`` days or more (its state was dropped in between); a run is
+    visible from its first day until ``ttl`` days after its last.  Each
+    weight of day e adds ``weight * rate ** (D - e)`` to every as-of day D
+    from e to the end of its run's visibility, so one ``explode`` of a day
+    range and one aggregation give every snapshot at once.  The as-of day
+    table has one row per requested day (bounded by the calendar) and is
+    broadcast.
     """
     days = sorted(set(as_of_days))
     spark = counts.sparkSession
     days_b = F.broadcast(spark.createDataFrame([(d,) for d in days], "as_of date"))
     lo, hi = F.lit(days[0]).cast("date"), F.lit(days[-1]).cast("date")
     counts = counts.where(F.col("day") <= hi)
-    active = counts.where(F.col("dim").isNull()).select("deviceid", "day").distinct()
-    w = Window.partitionBy("deviceid").orderBy("day")
+    given = counts.select("deviceid", "event", "dim", "value", F.col("cnt").cast("double").alias("weight"), "day",
+                          F.col("day").alias("active"), F.col("day").alias("_last"), hi.alias("gone_after"))
+    if start is not None:
+        counts = counts.where(F.col("day") > F.lit(start_day))
+        given = given.where(F.col("day") > F.lit(start_day)).unionByName(_stored_weights(start, start_day, counts, hi, ttl))
+    active = given.where(F.col("dim").isNull()).select("deviceid", "active").distinct()
+    w = Window.partitionBy("deviceid").orderBy("active")
     runs = (active
-            .withColumn("prev", F.lag("day").over(w))
+            .withColumn("prev", F.lag("active").over(w))
             .withColumn("brk", F.when(F.col("prev").isNull()
-                                      | (F.datediff("day", "prev") >= ttl + 2), 1)
+                                      | (F.datediff("active", "prev") >= ttl + 2), 1)
                         .otherwise(0))
             .withColumn("run", F.sum("brk").over(
                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     run_w = Window.partitionBy("deviceid", "run")
-    spans = runs.select("deviceid", "day",
-                        F.date_add(F.max("day").over(run_w), ttl).alias("visible_to"))
-    contrib = (counts.join(spans, ["deviceid", "day"])
-               .select("deviceid", "event", "dim", "value", "cnt", "day",
+    spans = runs.select("deviceid", "active",
+                        F.date_add(F.max("active").over(run_w), ttl).alias("visible_to"))
+    contrib = (given.join(spans, ["deviceid", "active"])
+               .select("deviceid", "event", "dim", "value", "weight", "day", "_last",
                        F.explode(day_span(F.greatest("day", lo),
-                                          F.least("visible_to", hi))).alias("as_of"))
+                                          F.least("visible_to", "gone_after", hi))).alias("as_of"))
                .join(days_b, "as_of", "left_semi")
-               .withColumn("w", F.col("cnt") * F.pow(F.lit(rate),
-                                                      F.datediff("as_of", "day"))))
+               .withColumn("w", F.col("weight") * F.pow(F.lit(rate),
+                                                        F.datediff("as_of", "day"))))
     weights = contrib.groupBy("as_of", "deviceid", "event", "dim", "value").agg(
-        F.sum("w").alias("weight"), F.max("day").alias("_last"))
+        F.sum("w").alias("weight"), F.max("_last").alias("_last"))
     # Every active day has a total row, so the latest contributing day of a
     # device is its last active day up to as_of.
-    return (weights.withColumn("last_active",
-                               F.max("_last").over(Window.partitionBy("as_of", "deviceid")))
-            .select(*FLAT_COLUMNS))
+    latest = (weights.where(F.col("dim").isNull()).groupBy("as_of", "deviceid")
+              .agg(F.max("_last").alias("last_active")))
+    return weights.join(latest, ["as_of", "deviceid"]).select(*FLAT_COLUMNS)
+
+
+def _stored_weights(start: DataFrame, start_day: dt.date, counts: DataFrame, end: Column, ttl: int) -> DataFrame:
+    """A stored state as weights of ``start_day``, with the day each device counts as ``active``.
+
+    Expiry is judged from the day after ``start_day`` on, so a device idle for
+    longer counts as active ``ttl`` days before it.  A device whose activity
+    is unknown never expires before its next event: it counts as active on
+    that day.  A value without weight is gone once its dimension gets counts.
+    """
+    day = F.lit(start_day).cast("date")
+    seen = counts.groupBy("deviceid").agg(F.min("day").alias("next_event"))
+    touched = (counts.where(F.col("dim").isNotNull()).groupBy("deviceid", "event", "dim")
+               .agg(F.date_sub(F.min("day"), 1).alias("untouched_to")))
+    state = start.groupBy("deviceid", "event", "dim", "value").agg(F.sum("weight").alias("weight"))
+    known = start.groupBy("deviceid").agg(F.max("last_active").alias("_last"))
+    active = (F.when(F.col("_last").isNull(), F.coalesce("next_event", end))
+              .otherwise(F.greatest("_last", F.date_sub(day, ttl))))
+    gone = F.when(F.col("weight") <= 0, F.col("untouched_to"))
+    return (state.join(known, "deviceid").join(seen, "deviceid", "left")
+            .join(touched, ["deviceid", "event", "dim"], "left")
+            .select("deviceid", "event", "dim", "value", "weight", day.alias("day"), active.alias("active"), "_last",
+                    F.coalesce(gone, end).alias("gone_after")))
 
 
 # ---------------------------------------------------------------------------

@@ -412,24 +412,22 @@ def catch_up_profiles(spark: SparkSession, base_dir: str, stored_day: str = "202
                       rate: float = PR.DECAY_RATE, ttl: int = PR.TTL_DAYS, out: str | None = None) -> DataFrame:
     """Continue a stored profile snapshot through all log days up to ``last_day``.
 
-    Each day reads the snapshot written for the day before, ages it, adds the
-    day's counts and writes its own snapshot as text lines under ``out`` (by
-    default a new folder).  Only then is the day marked finished, so a rerun
-    over the same folder continues after the last finished day.  Days without
-    events age everyone.  Returns the rows of ``last_day``'s snapshot.
+    Every day in between gets its own snapshot, written as text lines under
+    ``out`` (by default a new folder); days without events age everyone.  A
+    day is marked finished after its snapshot is written, and a rerun over
+    the same folder continues from the last finished day's snapshot.  Returns
+    the rows of ``last_day``'s snapshot.
     """
     root = out or run_folder(spark, "caught_up_profiles")
     snapshots, book, task = f"{root}/snapshots", f"{root}/bookkeeping", f"profiles_from_{stored_day}"
-    first, last = (dt.datetime.strptime(d, "%Y%m%d").date() for d in (stored_day, last_day))
-    done = {row["day"] for row in finished_days(read_bookkeeping(spark, book), task).collect()}
-    state = PR.load_profile_snapshot(_snapshot(spark, base_dir), stored_day)
-    day, counts = first, None
-    while day < last:
-        day += dt.timedelta(days=1)
-        key = f"{day:%Y%m%d}"
-        if key not in done:
-            counts = counts or materialize(PR.daily_profile(scan_days(_ad_log(spark, base_dir), day, last)), "daily_counts")
-            profile_store.write_snapshot_day(PR.advance_profile(state, counts, day, rate, ttl), snapshots, day)
-            append_bookkeeping(spark, book, [(task, key, "done", None)])
-        state = profile_store.read_snapshot_rows(spark, snapshots, day)
-    return state.select(F.lit(last).alias("as_of"), *PR.FLAT_COLUMNS[1:])
+    done = finished_days(read_bookkeeping(spark, book), task).where(F.col("day") <= last_day).agg(F.max("day")).first()[0]
+    state = (profile_store.read_snapshot_rows(spark, snapshots, done) if done
+             else PR.load_profile_snapshot(_snapshot(spark, base_dir), stored_day))
+    before, last = (dt.datetime.strptime(d, "%Y%m%d").date() for d in (done or stored_day, last_day))
+    days = [before + dt.timedelta(days=i + 1) for i in range((last - before).days)]
+    if days:
+        counts = materialize(PR.daily_profile(scan_days(_ad_log(spark, base_dir), days[0], last)), "daily_counts")
+        profile_store.write_snapshots(PR.profiles_as_of(counts, days, rate, ttl, state, before), snapshots)
+        append_bookkeeping(spark, book, [(task, f"{day:%Y%m%d}", "done", None) for day in days])
+    return (profile_store.read_snapshot_rows(spark, snapshots, last) if days or done else state).select(
+        F.lit(last).alias("as_of"), *PR.FLAT_COLUMNS[1:])

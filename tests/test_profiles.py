@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows, check_against_sql
+from compare import assert_same_rows, check_against_sql, spark_rows
 from ctrkit.operators import profiles as PR
 from ctrkit.plans import profiles as P
 from ctrkit.sources import profile_store
@@ -161,3 +161,29 @@ def test_feature_arrays_equal_per_dim_rows(spark, sf001):
         assert feats[(r.snapshot_day, r.uid)][PR.token_column(r.dim, r.event)] == r.tokens
     for r in PR.dim_top_sequences(docs, 5, seq_dims=("cid",)).collect():
         assert feats[(r.snapshot_day, r.uid)][PR.sequence_column("cid", r.event)] == r.top_values
+
+
+def test_many_days_from_a_stored_state_equal_daily_steps(spark):
+    first = dt.date(2025, 3, 1)
+
+    def ago(n):
+        return first - dt.timedelta(days=n)
+
+    state = [(first, who, "imp", dim, value, weight, seen)
+             for who, seen in (("recent", ago(1)), ("idle", ago(4)), ("expiring", ago(3)), ("unknown", None),
+                               ("back", ago(9)), ("late", ago(9)))
+             for dim, value, weight in ((None, None, 5.0), ("cid", "a", 2.0), ("cid", "none", 0.0), ("os", "x", 0.0))]
+    start = spark.createDataFrame(state, "as_of date, deviceid string, event string, dim string, value string, "
+                                         "weight double, last_active date")
+    events = [("recent", 2), ("back", 1), ("late", 2), ("unknown", 3), ("new", 1)]
+    counts = spark.createDataFrame(
+        [(ago(-n), who, "imp", dim, value, 1) for who, n in events for dim, value in ((None, None), ("cid", "b"))],
+        "day date, deviceid string, event string, dim string, value string, cnt long")
+    days = [ago(-n) for n in (1, 2, 3)]
+    got = PR.profiles_as_of(counts, days, 0.5, 3, start, first)
+    want, stepped = [], start
+    for day in days:
+        rows = PR.advance_profile(stepped, counts, day, 0.5, 3).collect()
+        want += rows
+        stepped = spark.createDataFrame(rows, start.schema)
+    assert_same_rows(spark_rows(got), [tuple(r) for r in want])
