@@ -1,10 +1,11 @@
 """Find benchmark passages in documents with q-gram counting and banded alignment.
 
-Benchmark items are cut into overlapping windows.  By the q-gram lemma, a text
-region within ``k`` edits of a window of ``n`` characters shares at least
-``n + 1 - q - k * q`` q-grams with it, on diagonals at most ``k`` apart.  Shared
-q-grams are counted in overlapping bands of diagonals; only regions that reach
-the bound are aligned with their window, within the band.
+A passage may start anywhere in a benchmark item.  By the q-gram lemma, a text
+region within ``k`` edits of ``n`` characters of an item shares at least
+``n + 1 - q - k * q`` q-grams with them, on diagonals at most ``k`` apart.  Shared
+q-grams are counted in overlapping bands of diagonals, in a range that slides
+along the item; only stretches that reach the bound are aligned with the text,
+within the band.
 """
 
 from __future__ import annotations
@@ -18,25 +19,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GRAM = 8
-WINDOW, STRIDE = 60, 20
+WINDOW = 60
 MAX_EDITS = 4
 # Benchmarks are searched in blocks of about so many characters; each block is sent to all tasks.
 BLOCK_CHARS = 4_000_000
 # Characters of documents that are searched at once.
 CHUNK_CHARS = 1_000_000
+# Stretches of items that are aligned at once.
+ALIGNED = 20_000
 FILTER_BITS = 24
 BETWEEN = 0xFFFFFFFF
 
 
 class Index(NamedTuple):
-    """The windows of a block of items and the places of their q-grams."""
+    """The characters of a block of items, one after the other, and the places of their q-grams."""
 
-    items: np.ndarray  # item of each window
-    windows: np.ndarray  # characters, padded to WINDOW
+    items: np.ndarray
+    begins: np.ndarray  # first place of each item
     lengths: np.ndarray
+    chars: np.ndarray  # of all items, padded by WINDOW
+    owners: np.ndarray  # row of the item at each place
     grams: np.ndarray  # distinct q-gram hashes, sorted
     first: np.ndarray  # of each q-gram, its first row in places
-    places: np.ndarray  # (window, position in it)
+    places: np.ndarray
     seen: np.ndarray  # quick filter by the leading bits of a hash
 
 
@@ -59,36 +64,33 @@ def gram_hashes(chars: np.ndarray) -> np.ndarray:
 
 
 def edit_budget(length: np.ndarray | int) -> np.ndarray | int:
-    """Edits allowed in a window: ``MAX_EDITS`` in a full one, fewer in a shorter one."""
+    """Edits allowed in a stretch: ``MAX_EDITS`` in a full one, fewer in a shorter one."""
     return length * MAX_EDITS // WINDOW
 
 
 def build_index(items: list[tuple[int, str]]) -> Index:
-    """Index the windows of benchmark items; items shorter than a q-gram have none."""
-    owners, windows = [], []
-    for item, text in items:
-        chars = characters(text)
-        if len(chars) >= GRAM:
-            last = max(len(chars) - WINDOW, 0)
-            for at in sorted({*range(0, last, STRIDE), last}):
-                owners.append(item)
-                windows.append(chars[at:at + WINDOW])
-    hashes = [gram_hashes(w) for w in windows]
-    flat = np.concatenate([np.empty(0, np.uint64), *hashes])
-    places = np.array([(w, i) for w, h in enumerate(hashes) for i in range(len(h))], np.int64).reshape(-1, 2)
-    order = np.argsort(flat, kind="stable")
-    grams, first = np.unique(flat[order], return_index=True)
+    """Index the q-grams of benchmark items; items shorter than a q-gram are left out."""
+    parts = [(item, chars) for item, text in items if len(chars := characters(text)) >= GRAM]
+    lengths = np.array([len(c) for _, c in parts], np.int64)
+    begins = np.cumsum(lengths) - lengths
+    chars = np.concatenate([*(c for _, c in parts), np.full(WINDOW, BETWEEN, np.uint32)])
+    owners = np.repeat(np.arange(len(parts)), lengths)
+    places = np.flatnonzero(np.arange(len(owners)) + GRAM <= (begins + lengths)[owners])
+    hashes = gram_hashes(chars)[places]
+    order = np.argsort(hashes, kind="stable")
+    grams, first = np.unique(hashes[order], return_index=True)
     seen = np.zeros(1 << FILTER_BITS, bool)
     seen[grams >> np.uint64(64 - FILTER_BITS)] = True
-    padded = np.zeros((len(windows), WINDOW), np.uint32)
-    for row, w in zip(padded, windows, strict=True):
-        row[:len(w)] = w
-    return Index(np.array(owners, np.int64), padded, np.array([len(w) for w in windows], np.int64), grams,
-                 np.append(first, len(flat)), places[order], seen)
+    return Index(np.array([i for i, _ in parts], np.int64), begins, lengths, chars, owners, grams,
+                 np.append(first, len(places)), places[order], seen)
 
 
-def candidate_regions(chars: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
-    """Windows and the first diagonals of the bands that share enough q-grams with them."""
+def candidate_stretches(chars: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
+    """Places of items whose stretch shares enough q-grams with the text, and where in the text it may start.
+
+    A stretch that starts at text position ``s`` in the result has its lowest
+    shared diagonal from ``s`` to ``s + MAX_EDITS``.
+    """
     hashes = gram_hashes(chars)
     at = np.flatnonzero(index.seen[hashes >> np.uint64(64 - FILTER_BITS)])
     row = np.minimum(np.searchsorted(index.grams, hashes[at]), len(index.grams) - 1)
@@ -96,51 +98,83 @@ def candidate_regions(chars: np.ndarray, index: Index) -> tuple[np.ndarray, np.n
     at, row = at[same], row[same]
     counts = index.first[row + 1] - index.first[row]
     skipped = np.repeat(np.cumsum(counts) - counts, counts)
-    window, position = index.places[np.repeat(index.first[row], counts) + np.arange(counts.sum()) - skipped].T
-    step = MAX_EDITS + 1
-    band = (np.repeat(at, counts) - position + WINDOW) // step
-    bands = len(chars) // step + WINDOW
-    keys, shared = np.unique(np.concatenate([window * bands + band, window * bands + band - 1]), return_counts=True)
-    window = keys // bands
-    length = index.lengths[window]
-    enough = shared >= np.maximum(length + 1 - GRAM - edit_budget(length) * GRAM, 1)
-    return window[enough], (keys % bands)[enough] * step - WINDOW
-
-
-def banded_edits(chars: np.ndarray, starts: np.ndarray, windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The fewest edits between each window and a part of the text that starts in its band."""
-    width = 4 * MAX_EDITS + 2
-    padded = np.concatenate([np.full(WINDOW + width, BETWEEN, np.uint32), chars,
-                             np.full(2 * (WINDOW + width), BETWEEN, np.uint32)])
-    origin = starts - MAX_EDITS + WINDOW + width
+    place = index.places[np.repeat(index.first[row], counts) + np.arange(counts.sum()) - skipped]
+
+    # Keys order the shared q-grams by band, then by place; bands are too far apart for a range to span two.
+    step, far = MAX_EDITS + 1, len(index.owners) + WINDOW
+    longest = -(-int(index.lengths.max()) // step) * step + step
+    band = (np.repeat(at, counts) - place + index.begins[index.owners[place]] + longest) // step
+    low = np.sort(band * far + place)
+    keys = np.sort(np.concatenate([low, low - far]))  # each band reaches over the next one
+    owner = index.owners[keys % far]
+    length = np.minimum(index.lengths, WINDOW)
+    needed = np.maximum(length + 1 - GRAM - edit_budget(length) * GRAM, 1)[owner]
+    reach = (length - GRAM)[owner]
+    last = np.minimum(np.arange(len(keys)) + needed - 1, len(keys) - 1)
+    enough = (np.arange(len(keys)) + needed <= len(keys)) & (keys[last] - keys <= reach) & (owner[last] == owner)
+    keys, last, owner, reach = keys[enough], keys[last[enough]], owner[enough], reach[enough]
+
+    # All starts of stretches that hold such a run of shared q-grams, each once.
+    base = keys - keys % far + index.begins[owner]
+    end = np.minimum(keys, base + np.maximum(index.lengths[owner] - WINDOW, 0))
+    begin = np.maximum(last - reach, base)
+    begin[1:] = np.maximum(begin[1:], np.maximum.accumulate(end)[:-1] + 1)
+    counts = np.maximum(end - begin + 1, 0)
+    starts = np.repeat(begin - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    # Those whose shared q-grams all lie in the upper half of the band belong to the next band.
+    reach = np.repeat(reach, counts)
+    starts = starts[np.searchsorted(low, starts) < np.searchsorted(low, starts + reach, side="right")]
+    place = starts % far
+    return place, starts // far * step - longest + place - index.begins[index.owners[place]]
+
+
+def banded_edits(chars: np.ndarray, starts: np.ndarray, index: Index, places: np.ndarray,
+                 lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest edits between each stretch and a part of the text in its band, and where that part ends."""
+    width = 3 * MAX_EDITS + 1
+    margin = 2 * WINDOW + width
+    padded = np.concatenate([np.full(margin, BETWEEN, np.uint32), chars, np.full(margin, BETWEEN, np.uint32)])
+    origin = starts - MAX_EDITS + margin
     steps = np.arange(width)
-    cost, best = np.zeros((len(starts), width), np.int64), np.zeros(len(starts), np.int64)
+    cost = np.zeros((len(starts), width), np.int64)
+    best, ends = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
     for i in range(WINDOW):
-        changed = cost + (padded[origin[:, None] + steps + i] != windows[:, i:i + 1])
+        changed = cost + (padded[origin[:, None] + steps + i] != index.chars[places + i][:, None])
         changed[:, :-1] = np.minimum(changed[:, :-1], cost[:, 1:] + 1)
         cost = np.minimum.accumulate(changed - steps, axis=1) + steps
-        best = np.where(lengths == i + 1, cost.min(axis=1), best)
-    return best
+        done = np.flatnonzero(lengths == i + 1)
+        if len(done):
+            best[done] = cost[done].min(axis=1)
+            ends[done] = starts[done] - MAX_EDITS + cost[done].argmin(axis=1) + i + 1
+    return best, ends
 
 
 def find_passages(texts: list[str | None], index: Index) -> list[tuple[int, int, int, int, int]]:
     """Rows ``(text number, item, start, end, edits)`` of the benchmark passages in some texts."""
     parts = [characters(t) for t in texts]
-    starts = np.cumsum([0, *(len(p) + 1 for p in parts)])
+    begins = np.cumsum([0, *(len(p) + 1 for p in parts)])
     chars = np.concatenate([x for p in parts for x in (p, np.array([BETWEEN], np.uint32))])
     if len(chars) < GRAM or not len(index.grams):
         return []
-    window, start = candidate_regions(chars, index)
-    length = index.lengths[window]
-    edits = banded_edits(chars, start, index.windows[window], length)
+    places, starts = candidate_stretches(chars, index)
     found: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for w, s, e in zip(*(x[edits <= edit_budget(length)].tolist() for x in (window, start, edits)), strict=True):
-        n = int(index.lengths[w])
-        text = int(np.searchsorted(starts, s + n // 2, side="right")) - 1
-        a, b = max(s - int(starts[text]), 0), min(s + n + MAX_EDITS - int(starts[text]), len(parts[text]))
-        key = (text, int(index.items[w]))
-        low, high, least = found.get(key, (a, b, e))
-        found[key] = (min(low, a), max(high, b), min(least, e))
+    for i in range(0, len(places), ALIGNED):
+        place, start = places[i:i + ALIGNED], starts[i:i + ALIGNED]
+        owner = index.owners[place]
+        length = np.minimum(index.lengths[owner], WINDOW)
+        edits, end = banded_edits(chars, start, index, place, length)
+        good = edits <= edit_budget(length)
+        edits, end, length, owner = edits[good], end[good], length[good], owner[good]
+        text = np.searchsorted(begins, end - length // 2, side="right") - 1
+        low = np.maximum(end - length - edits, begins[text]) - begins[text]
+        high = np.minimum(end, begins[text + 1] - 1) - begins[text]
+        pairs, row = np.unique(text * len(index.items) + owner, return_inverse=True)
+        spans = np.full((len(pairs), 3), np.iinfo(np.int64).max)
+        np.minimum.at(spans, row, np.column_stack([low, -high, edits]))
+        for pair, (a, b, e) in zip(pairs.tolist(), spans.tolist(), strict=True):
+            key = (pair // len(index.items), int(index.items[pair % len(index.items)]))
+            first, final, least = found.get(key, (a, -b, e))
+            found[key] = (min(first, a), max(final, -b), min(least, e))
     return [(*key, *span) for key, span in found.items()]
 
 
@@ -148,7 +182,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                        block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Every benchmark passage in the documents, whole texts searched.
 
-    A passage is a stretch of ``WINDOW`` characters of an item, or a whole
+    A passage is any stretch of ``WINDOW`` characters of an item, or a whole
     shorter item, that the text holds with at most ``MAX_EDITS`` edits (in
     proportion for shorter items).  Case of A-Z and kind of white space do not
     matter.  Returns one row ``(id_col, item_id, start, end, edits)`` for each

@@ -109,6 +109,22 @@ def test_benchmark_passages_are_found_with_edits(table):
     assert place.edits == 0 and abs(place.start - start) <= 10 and abs(place.end - start - len(one)) <= 10
 
 
+def test_passages_are_found_wherever_they_start_in_an_item():
+    item = prose(23, 60)
+    index = decontamination.build_index([(7, prose(24, 50)), (1, item), (8, prose(25, 9)[:40])])
+    before, after = prose(35, 30) + "#", "#" + prose(36, 30)
+    copies = [item[at:at + 60] for at in range(len(item) - 59)]
+    edited = [c[:11] + "%" + c[12:25] + c[26:38] + "%" + c[38:50] + "%" + c[51:] for c in copies]
+    cut = [c[:12] + "%" + c[13:24] + "%" + c[25:36] + "%" + c[37:48] + "%" + c[49:54] + "%" + c[55:] for c in copies]
+    found = {t: (i, a, b, e) for t, i, a, b, e in
+             decontamination.find_passages([before + c + after for c in copies + edited + cut], index)}
+    n = len(copies)
+    assert all(found[t][0] == 1 and found[t][3] == 0 for t in range(n))
+    assert all(found[t][0] == 1 and found[t][3] <= 4 for t in range(n, 2 * n))
+    assert all(a <= len(before) and b >= len(before) + 60 for _, a, b, _ in found.values())
+    assert not any(t in found for t in range(2 * n, 3 * n))
+
+
 def test_nothing_to_compare_with(table):
     docs, none = table([(1, prose(1, 99), "x")], DOCS), table([], "item_id long, text string")
     assert decontamination.benchmark_passages(docs, none).count() == 0
