@@ -2,12 +2,12 @@
 
 A word's probability mixes two models that both look at the words before it
 only.  One is the self-attention model over subword ids, which can spell any
-word.  The other holds the frequencies of common words in each language and
+word.  The other holds the frequencies of training words in each language and
 weighs the languages by how well they explain the text so far.
 
 Counts of all training words are a table that Spark shards by word.  The most
 frequent ``COMMON_WORDS`` of them go to every task; all other words of a text
-find their counts in a join.
+find their counts in a join, and their two probabilities are mixed after it.
 """
 
 from __future__ import annotations
@@ -109,18 +109,25 @@ class TextScorer:
         self.rare = np.append(self.rare, np.add.reduceat(self.model.rare[ids], starts))
         self.row = np.append(self.row, [self.common.get(w, -1) for w in new])
 
-    def usual_chances(self, row: np.ndarray) -> np.ndarray:
-        """The probability of each common word of a text, languages weighed by the words before it."""
+    def usual_chances(self, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each common word of a text, and the weights of the languages at all other words."""
         belief = np.empty((len(row), len(self.model.languages)), np.float32)
         belief[0] = np.log(self.model.languages)
         np.cumsum(self.logs.take(row[:-1], 0, mode="wrap"), axis=0, out=belief[1:])
         belief[1:] += belief[0]
         belief -= belief.max(axis=1, keepdims=True)
         np.exp(belief, out=belief)
-        return np.einsum("ij,ij->i", belief, self.chances.take(row, 0, mode="wrap")) / belief.sum(axis=1)
+        belief /= belief.sum(axis=1, keepdims=True)
+        return np.einsum("ij,ij->i", belief, self.chances.take(row, 0, mode="wrap")), belief[row < 0]
 
-    def score(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """By text: its log10 probability; by word: log10 probability parts and common-word number."""
+    def score(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Scores of common words, and what the scores of all other words are made of.
+
+        By text: the log10 probability of its common words.  By word: its
+        common-word number or -1.  By text: its first word.  By word that is
+        not common: the natural log of its spelled probability, and the
+        weights of the languages.
+        """
         if len(self.known) > REMEMBERED:
             self.forget()
         self.learn({w for words in texts for w in words})
@@ -133,10 +140,16 @@ class TextScorer:
 
         ends = np.cumsum([len(a) for a in at])
         starts, row = np.concatenate(([0], ends[:-1])), self.row[flat]
-        usual = np.concatenate([self.usual_chances(row[a:b]) for a, b in zip(starts, ends, strict=True)])
+        usual, weights = map(np.concatenate, zip(*(self.usual_chances(row[a:b]) for a, b in
+                                                   zip(starts, ends, strict=True)), strict=True))
         with np.errstate(divide="ignore"):
             logs = np.logaddexp(np.log(COMMON_SHARE * usual), np.log(1 - COMMON_SHARE) + spelled) / np.log(10)
-        return np.add.reduceat(logs, starts), row, starts
+        return np.add.reduceat(np.where(row < 0, 0, logs), starts), row, starts, spelled[row < 0], weights
+
+
+def language_chances(by_language, totals, distinct: int):
+    """The probability of a word in a language from its count there, smoothed over all training words."""
+    return (by_language + SMOOTHING / distinct) / (totals + SMOOTHING)
 
 
 def count_words(texts: DataFrame, languages: list[str]) -> DataFrame:
@@ -167,8 +180,11 @@ def _count_rows(counts: list[Counter]) -> Iterator[pa.RecordBatch]:
             counter.clear()
 
 
-def fit(texts: list[bytes], counts: DataFrame, ranks: bytes) -> Model:
-    """Train the attention model on some texts and take the common words from the counts."""
+def fit(texts: list[bytes], counts: DataFrame, totals: np.ndarray, distinct: int, ranks: bytes) -> Model:
+    """Train the attention model on some texts and take the common words from the counts.
+
+    ``totals`` has the number of words in each language, ``distinct`` that of different words.
+    """
     subwords = Subwords(ranks)
     ids = [subwords.split(words_of(t)[:-1])[0] for t in texts]
     seen = np.bincount(np.concatenate([np.empty(0, np.int64), *ids]), minlength=subwords.size)
@@ -186,10 +202,8 @@ def fit(texts: list[bytes], counts: DataFrame, ranks: bytes) -> Model:
     common = counts.where(size >= (within or [sizes[0]["size"]])[-1]).toPandas().sort_values(
         ["n", "word"], ascending=[False, True])
     by_language = np.stack(common["by_language"].to_numpy()).astype(float)
-    total = by_language.sum(axis=0)
-    chances = (by_language + SMOOTHING / len(common)) / (total + SMOOTHING)
     return Model(ranks, weights, classes, rare, [bytes(w) for w in common["word"]], common["n"].to_numpy(),
-                 chances, (total + 1) / (total + 1).sum())
+                 language_chances(by_language, totals, distinct), (totals + 1) / (totals + 1).sum())
 
 
 def score_texts(docs: DataFrame, held_out: Column, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -211,14 +225,16 @@ def score_texts(docs: DataFrame, held_out: Column, ranks_path: str, id_col: str
     lessons = rows.where("not held_out")
     by_size = lessons.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
     counts = materialize(count_words(lessons, [r["lang"] for r in by_size]), "word_counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total, distinct, *totals = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
+        *(F.coalesce(F.sum(F.col("by_language")[i]), F.lit(0)) for i in range(len(by_size) + 1))).first()
     if not total:
         counts = spark.createDataFrame([(END, 1, [1])], "word binary, n long, by_language array<long>")
     part = F.pmod(F.xxhash64(id_col, "text"), F.lit(1_000_000)) < 1_000_000 * TRAINING_TEXTS / max(lessons.count(), 1)
     texts = [bytes(r[0]) for r in lessons.where(part & F.col("text").isNotNull()).select(
         F.col("text").cast("binary")).toLocalIterator()]
     ranks = bytes(spark.read.format("binaryFile").load(ranks_path).select("content").first()[0])
-    shared = spark.sparkContext.broadcast(fit(texts, counts, ranks))
+    shared = spark.sparkContext.broadcast(fit(texts, counts, np.array(totals, float), max(distinct, 1), ranks))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer, key = TextScorer(shared.value), TaskContext.get().partitionId() << 40
@@ -235,31 +251,42 @@ def score_texts(docs: DataFrame, held_out: Column, ranks_path: str, id_col: str
                 yield _score_rows(scorer, known, held)
 
     schema = ("key long, id long, held_out boolean, n_tokens long, n_common long, common_log double, score double, "
-              "rare array<binary>")
+              "rare array<struct<word: binary, spelled: double, weights: array<float>>>")
     scores = materialize(rows.select(id_col, "held_out", F.col("text").cast("binary")).mapInArrow(scored, schema),
                          "text_scores")
-    seen = (scores.select("key", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
+    usual = sum(F.col("weights")[i] * language_chances(F.col("by_language")[i], n, max(distinct, 1))
+                for i, n in enumerate(totals))
+    counted, spelled = F.log(usual * COMMON_SHARE), F.col("spelled") + float(np.log(1 - COMMON_SHARE))
+    mixed = F.when(F.col("n").isNull(), spelled).otherwise(
+        F.greatest(counted, spelled) + F.log1p(F.exp(-F.abs(counted - spelled))))
+    seen = (scores.select("key", F.explode("rare").alias("rare")).select("key", "rare.*").join(counts, "word", "left")
             .groupBy("key").agg(F.count("n").alias("n_rare"),
-                                F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_log")))
+                                F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_log"),
+                                (F.sum(mixed) / float(np.log(10))).alias("rare_score")))
     scale = float(np.log10(total + SMOOTHING * (distinct + 1)))
     zero = F.lit(0)
     return scores.join(seen, "key", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
         (F.when(F.lit(total > 0), F.col("n_common")).otherwise(0) + F.coalesce("n_rare", zero)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("common_log") + F.coalesce("rare_log", zero) - F.col("n_tokens") * scale).alias("base_score"), "score")
+        (F.col("common_log") + F.coalesce("rare_log", zero) - F.col("n_tokens") * scale).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", zero)).alias("score"))
 
 
 def _score_rows(scorer: TextScorer, known: np.ndarray, held: list[tuple]) -> pa.RecordBatch:
     keys, ids, out, texts = zip(*held, strict=True)
-    score, row, starts = scorer.score(list(texts))
+    score, row, starts, spelled, weights = scorer.score(list(texts))
     common = row >= 0
     sizes = [len(t) for t in texts]
-    rare = [[w for w, c in zip(t, common[a:a + n].tolist(), strict=True) if not c]
-            for t, a, n in zip(texts, starts.tolist(), sizes, strict=True)]
+    rare = pa.StructArray.from_arrays(
+        [pa.array([w for w, c in zip((w for t in texts for w in t), common.tolist(), strict=True) if not c], pa.binary()),
+         pa.array(spelled.astype(float)),
+         pa.ListArray.from_arrays(np.arange(len(weights) + 1, dtype=np.int32) * weights.shape[1],
+                                  pa.array(weights.astype(np.float32).ravel()))], names=["word", "spelled", "weights"])
+    ends = np.cumsum([0, *np.add.reduceat((~common).astype(np.int64), starts)]).astype(np.int32)
     return pa.RecordBatch.from_arrays(
         [pa.array(keys, pa.int64()), pa.array(ids, pa.int64()), pa.array(out, pa.bool_()), pa.array(sizes, pa.int64()),
          pa.array(np.add.reduceat(common.astype(np.int64), starts)),
          pa.array(np.add.reduceat(np.where(common, known[row], 0.0), starts)), pa.array(score.astype(float)),
-         pa.array(rare, pa.list_(pa.binary()))],
+         pa.ListArray.from_arrays(ends, rare)],
         names=["key", "id", "held_out", "n_tokens", "n_common", "common_log", "score", "rare"])
