@@ -5,6 +5,9 @@ only.  One is the self-attention model over subword ids, which can spell any
 word.  The other holds the frequencies of training words in each language and
 weighs the languages by how well they explain the text so far.
 
+The attention model starts from a few texts and then learns from all training
+texts: each task reads its share, and the weights of all tasks are averaged.
+
 Counts of all training words are a table that Spark shards by word.  The most
 frequent ``COMMON_WORDS`` of them go to every task; all other words of a text
 find their counts in a join, and their two probabilities are mixed after it.
@@ -20,19 +23,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ctrkit.llm import attention
+from ctrkit.operators.model import sum_chunks
 from ctrkit.session import materialize
 
 COMMON_WORDS = 100_000
 # Languages with their own word frequencies; all others share one set.
 LANGUAGES = 7
 COMMON_SHARE = 0.7
-# The attention model is fitted on about so many texts, chosen by hash.
-TRAINING_TEXTS = 2_000
+# The attention model starts from about so many texts, chosen by hash, before it learns from all.
+FIRST_TEXTS = 2_000
+# The training texts are read in so many parts; after each, the weights of all tasks are averaged.
+ROUNDS = 2
 SMOOTHING = 0.1
 END = b""  # the end of a text, counted as a word
 CHUNK_WORDS = 100_000
@@ -109,6 +115,15 @@ class TextScorer:
         self.rare = np.append(self.rare, np.add.reduceat(self.model.rare[ids], starts))
         self.row = np.append(self.row, [self.common.get(w, -1) for w in new])
 
+    def classes(self, texts: list[list[bytes]]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The number of each word of some texts, and the classes that spell each text."""
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        self.learn({w for words in texts for w in words})
+        at = [[self.known[w] for w in words] for words in texts]
+        return (np.concatenate([np.array(a) for a in at]),
+                [np.frombuffer(b"".join([self.pieces[i] for i in a]), np.int16) for a in at])
+
     def usual_chances(self, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each common word of a text, and the weights of the languages at all other words."""
         belief = np.empty((len(row), len(self.model.languages)), np.float32)
@@ -128,17 +143,12 @@ class TextScorer:
         not common: the natural log of its spelled probability, and the
         weights of the languages.
         """
-        if len(self.known) > REMEMBERED:
-            self.forget()
-        self.learn({w for words in texts for w in words})
-        at = [[self.known[w] for w in words] for words in texts]
-        flat = np.concatenate([np.array(a) for a in at])
-        pieces = [np.frombuffer(b"".join([self.pieces[i] for i in a]), np.int16) for a in at]
+        flat, pieces = self.classes(texts)
         sizes = self.sizes[flat]
         spelled = np.add.reduceat(attention.log_chances(self.model.weights, pieces), np.cumsum(sizes) - sizes)
         spelled = spelled + self.rare[flat]
 
-        ends = np.cumsum([len(a) for a in at])
+        ends = np.cumsum([len(words) for words in texts])
         starts, row = np.concatenate(([0], ends[:-1])), self.row[flat]
         usual, weights = map(np.concatenate, zip(*(self.usual_chances(row[a:b]) for a, b in
                                                    zip(starts, ends, strict=True)), strict=True))
@@ -180,14 +190,67 @@ def _count_rows(counts: list[Counter]) -> Iterator[pa.RecordBatch]:
             counter.clear()
 
 
+def count_subwords(counts: DataFrame, ranks: Broadcast, size: int) -> np.ndarray:
+    """How often each subword id occurs in all training texts."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords, seen = None, np.zeros(size)
+        for batch in batches:
+            if len(batch):
+                subwords = subwords or Subwords(ranks.value)
+                ids, first = subwords.split(batch.column(0).to_pylist())
+                n = np.repeat(batch.column(1).to_numpy(), np.diff(np.append(first, len(ids))))
+                seen += np.bincount(ids, n, size)
+        ids = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(seen[ids])], names=["id", "n"])
+
+    rows = counts.where(F.col("word") != F.lit(END)).select("word", "n").mapInArrow(counted, "id long, n double")
+    found = rows.groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    return np.bincount(found["id"].to_numpy(np.int64), found["n"].to_numpy(float), size)
+
+
+def read_all(lessons: DataFrame, model: Model) -> Model:
+    """Let the attention model learn once from every training text."""
+    rows = lessons.select(F.col("text").cast("binary").alias("text"))
+    for part in range(ROUNDS):
+        # Only what spells words is needed here.
+        shared = lessons.sparkSession.sparkContext.broadcast(
+            model._replace(common=[], counts=model.counts[:0], chances=model.chances[:0]))
+
+        def learned(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            scorer, learner, n = None, attention.Learner(shared.value.weights), 0
+            for batch in batches:
+                scorer = scorer or TextScorer(shared.value)
+                texts: list[list[bytes]] = []
+                for i, text in enumerate(batch.column(0), 1):
+                    texts.append(words_of(text.as_py()))
+                    if i == len(batch) or sum(map(len, texts)) > CHUNK_WORDS:
+                        n += learner.read(scorer.classes(texts)[1])
+                        texts = []
+            if n:
+                # Weighed by the ids read; the last number sums these weights.
+                flat = np.append(np.concatenate([x.ravel() for x in learner.weights]) * n, n).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([flat.tobytes()])],
+                                                 names=["chunk", "blob"])
+
+        mine = rows.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == part)
+        for row in sum_chunks(mine.mapInArrow(learned, "chunk int, blob binary")).collect():
+            flat = np.frombuffer(row["blob"], np.float32)
+            cuts = np.cumsum([x.size for x in model.weights])
+            model = model._replace(weights=attention.Weights(*(
+                x.reshape(old.shape) for x, old in zip(np.split(flat[:-1] / flat[-1], cuts[:-1]), model.weights,
+                                                       strict=True))))
+    return model
+
+
 def fit(texts: list[bytes], counts: DataFrame, totals: np.ndarray, distinct: int, ranks: bytes) -> Model:
-    """Train the attention model on some texts and take the common words from the counts.
+    """Start the attention model from some texts and take the common words from the counts.
 
     ``totals`` has the number of words in each language, ``distinct`` that of different words.
     """
     subwords = Subwords(ranks)
     ids = [subwords.split(words_of(t)[:-1])[0] for t in texts]
-    seen = np.bincount(np.concatenate([np.empty(0, np.int64), *ids]), minlength=subwords.size)
+    seen = count_subwords(counts, counts.sparkSession.sparkContext.broadcast(ranks), subwords.size)
     own = np.argsort(-seen, kind="stable")[:attention.OTHER]
     classes = np.full(subwords.size, attention.OTHER, np.int16)
     classes[own] = np.arange(len(own))
@@ -230,11 +293,12 @@ def score_texts(docs: DataFrame, held_out: Column, ranks_path: str, id_col: str
         *(F.coalesce(F.sum(F.col("by_language")[i]), F.lit(0)) for i in range(len(by_size) + 1))).first()
     if not total:
         counts = spark.createDataFrame([(END, 1, [1])], "word binary, n long, by_language array<long>")
-    part = F.pmod(F.xxhash64(id_col, "text"), F.lit(1_000_000)) < 1_000_000 * TRAINING_TEXTS / max(lessons.count(), 1)
+    part = F.pmod(F.xxhash64(id_col, "text"), F.lit(1_000_000)) < 1_000_000 * FIRST_TEXTS / max(lessons.count(), 1)
     texts = [bytes(r[0]) for r in lessons.where(part & F.col("text").isNotNull()).select(
         F.col("text").cast("binary")).toLocalIterator()]
     ranks = bytes(spark.read.format("binaryFile").load(ranks_path).select("content").first()[0])
-    shared = spark.sparkContext.broadcast(fit(texts, counts, np.array(totals, float), max(distinct, 1), ranks))
+    model = read_all(lessons, fit(texts, counts, np.array(totals, float), max(distinct, 1), ranks))
+    shared = spark.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer, key = TextScorer(shared.value), TaskContext.get().partitionId() << 40
