@@ -114,6 +114,7 @@ def test_passages_are_found_wherever_they_start_in_an_item():
     index = decontamination.build_index([(7, prose(24, 50)), (1, item), (8, prose(25, 9)[:40])])
     before, after = prose(35, 30) + "#", "#" + prose(36, 30)
     copies = [item[at:at + 60] for at in range(len(item) - 59)]
+    # Damaged copies, made up for this test: four edits each, then five.
     edited = [c[:11] + "%" + c[12:25] + c[26:38] + "%" + c[38:50] + "%" + c[51:] for c in copies]
     cut = [c[:12] + "%" + c[13:24] + "%" + c[25:36] + "%" + c[37:48] + "%" + c[49:54] + "%" + c[55:] for c in copies]
     found = {t: (i, a, b, e) for t, i, a, b, e in
