@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrkit.llm import cleaning, decontamination, packing, perplexity, scoring, sharding, simhash, toxicity, url_filter, warc
+from ctrkit.llm import cleaning, decontamination, divergence, packing, perplexity, scoring, sharding, simhash, token_store, toxicity, url_filter, warc
 from ctrkit.llm.url_filter import ALLOW, BLOCK, Rule
 from ctrkit.session import run_folder
 from ctrkit.sources.tables import read_table
@@ -15,6 +15,7 @@ from ctrkit.sources.tables import read_table
 TOXIC_SCORE = 0.7
 SEQUENCE_CHARS = 16_384
 SHARD_BYTES = 32 * 2**20
+END_OF_TEXT = 2
 URL_RULES = [
     Rule(ALLOW, "com", "/"),
     Rule(BLOCK, "example.com", "/en/"),
@@ -94,3 +95,20 @@ def language_model_scores(spark: SparkSession, base_dir: str, tokenizer_dir: str
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return scoring.score_texts(read_table(spark, base_dir, "documents"), held_out=fold(10) == 0,
                                ranks_path=f"file://{folder}/byte_bpe_50k.tiktoken")
+
+
+def token_ids(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents, read them back, and give each document's place and checksum.
+
+    The tokenizer is ``byte_bpe_50k.json`` in ``tokenizer_dir``, by default
+    the folder that the environment variable TOKENIZER_DIR names.
+    """
+    folder, path = tokenizer_dir or os.environ["TOKENIZER_DIR"], run_folder(spark, "token_ids")
+    token_store.write_tokens(read_table(spark, base_dir, "documents"), path, f"{folder}/byte_bpe_50k.json", END_OF_TEXT)
+    return token_store.read_tokens(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the terms that mark each source."""
+    return divergence.audit_sources(read_table(spark, base_dir, "documents"))
