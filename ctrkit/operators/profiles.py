@@ -320,12 +320,23 @@ def advance_profile(previous: DataFrame, counts: DataFrame, day,
     return expire(merged, d, ttl)
 
 
-def day_span(start: Column, end: Column) -> Column:
+def day_span(start: Column, end: Column | str) -> Column:
     """The dates from ``start`` to ``end`` inclusive; empty when start > end."""
+    end = F.col(end) if isinstance(end, str) else end
     return F.when(start <= end, F.sequence(start, end)).otherwise(
         F.array().cast("array<date>"))
 
 
+def decayed_weights(counts: DataFrame, as_of_days: Sequence, rate: float = DECAY_RATE, ttl: int = TTL_DAYS,
+                    start: DataFrame | None = None, start_day: dt.date | None = None) -> DataFrame:
+    """``profiles_as_of`` for writing: ``last_active`` is the last day of the row's own value.
+
+    The latest of a device's rows is the device's own, which ``nest_profiles``
+    takes, so stored lines need no join for it.
+    """
+    return _weights_by_day(*_placed_weights(counts, as_of_days, ttl, start, start_day), as_of_days, rate)
+
+
 def profiles_as_of(counts: DataFrame, as_of_days: Sequence, rate: float = DECAY_RATE, ttl: int = TTL_DAYS,
                    start: DataFrame | None = None, start_day: dt.date | None = None) -> DataFrame:
     """Closed form of stepping the daily profile, for many days in one job.
@@ -334,17 +345,29 @@ def profiles_as_of(counts: DataFrame, as_of_days: Sequence, rate: float = DECAY_
     Stepping begins with the long rows ``start``, the state of ``start_day``,
     or with nothing.  A device's active days split into runs at gaps of
     ``ttl + 2`` days or more (its state was dropped in between); a run is
-    visible from its first day until ``ttl`` days after its last.  Each
-    weight of day e adds ``weight * rate ** (D - e)`` to every as-of day D
-    from e to the end of its run's visibility, so one ``explode`` of a day
-    range and one aggregation give every snapshot at once.  The as-of day
-    table has one row per requested day (bounded by the calendar) and is
-    broadcast.
+    visible from its first day until ``ttl`` days after its last.
+
+    The decayed sum of each value is kept running over the days on which the
+    value occurs.  Such a sum holds, decayed further, until the value's next
+    day, and is written out once for each requested day up to then.  Rows are
+    spread by device and value, so a device with very many is never in one task.
     """
-    days = sorted(set(as_of_days))
-    spark = counts.sparkSession
-    days_b = F.broadcast(spark.createDataFrame([(d,) for d in days], "as_of date"))
-    lo, hi = F.lit(days[0]).cast("date"), F.lit(days[-1]).cast("date")
+    placed, hi = _placed_weights(counts, as_of_days, ttl, start, start_day)
+    device = Window.partitionBy("deviceid", "run").orderBy("day")
+    latest = (placed.where(F.col("dim").isNull()).groupBy("deviceid", "run", "day")
+              .agg(F.max("_last").alias("last_active"), F.max("visible_to").alias("visible_to"))
+              .withColumn("until", F.least(F.date_sub(F.lead("day").over(device), 1), "visible_to", hi))
+              .select("deviceid", "last_active", F.explode(day_span(F.greatest("day", F.lit(min(as_of_days))), "until"))
+                      .alias("as_of")))
+    weights = _weights_by_day(placed, hi, as_of_days, rate).drop("last_active")
+    # Both sides grow with devices times days: never broadcast.
+    return weights.join(latest.hint("merge"), ["as_of", "deviceid"]).select(*FLAT_COLUMNS)
+
+
+def _placed_weights(counts: DataFrame, as_of_days: Sequence, ttl: int, start: DataFrame | None,
+                    start_day: dt.date | None) -> tuple[DataFrame, Column]:
+    """Each day's weights with the run of their device and its last visible day; and the last day asked for."""
+    hi = F.lit(max(as_of_days)).cast("date")
     counts = counts.where(F.col("day") <= hi)
     given = counts.select("deviceid", "event", "dim", "value", F.col("cnt").cast("double").alias("weight"), "day",
                           F.col("day").alias("active"), F.col("day").alias("_last"), hi.alias("gone_after"))
@@ -361,22 +384,29 @@ def profiles_as_of(counts: DataFrame, as_of_days: Sequence, rate: float = DECAY_
             .withColumn("run", F.sum("brk").over(
                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     run_w = Window.partitionBy("deviceid", "run")
-    spans = runs.select("deviceid", "active",
+    spans = runs.select("deviceid", "active", "run",
                         F.date_add(F.max("active").over(run_w), ttl).alias("visible_to"))
-    contrib = (given.join(spans, ["deviceid", "active"])
-               .select("deviceid", "event", "dim", "value", "weight", "day", "_last",
-                       F.explode(day_span(F.greatest("day", lo),
-                                          F.least("visible_to", "gone_after", hi))).alias("as_of"))
-               .join(days_b, "as_of", "left_semi")
-               .withColumn("w", F.col("weight") * F.pow(F.lit(rate),
-                                                        F.datediff("as_of", "day"))))
-    weights = contrib.groupBy("as_of", "deviceid", "event", "dim", "value").agg(
-        F.sum("w").alias("weight"), F.max("_last").alias("_last"))
-    # Every active day has a total row, so the latest contributing day of a
-    # device is its last active day up to as_of.
-    latest = (weights.where(F.col("dim").isNull()).groupBy("as_of", "deviceid")
-              .agg(F.max("_last").alias("last_active")))
-    return weights.join(latest, ["as_of", "deviceid"]).select(*FLAT_COLUMNS)
+    return given.join(spans, ["deviceid", "active"]), hi
+
+
+def _weights_by_day(placed: DataFrame, hi: Column, as_of_days: Sequence, rate: float) -> DataFrame:
+    """The decayed weight of every value on each requested day on which it is visible."""
+    days = sorted(set(as_of_days))
+    lo = F.lit(days[0]).cast("date")
+    own = Window.partitionBy("deviceid", "event", "dim", "value", "run").orderBy("day")
+    # Weights are summed as of the first day asked for, from which each later day's follow.
+    as_of_first = F.pow(F.lit(rate), F.datediff(lo, "day"))
+    summed = placed.select(
+        "deviceid", "event", "dim", "value", F.greatest("day", lo).alias("since"),
+        F.least(F.date_sub(F.lead("day").over(own), 1), "visible_to", "gone_after", hi).alias("until"),
+        F.when(F.col("weight") <= 0, F.col("weight") * as_of_first)
+        .otherwise(F.sum(F.greatest("weight", F.lit(0.0)) * as_of_first).over(own)).alias("weight"),
+        F.col("_last").alias("last_active"))
+    spread = summed.withColumn("as_of", F.explode(day_span(F.col("since"), F.col("until"))))
+    if len(days) <= (days[-1] - days[0]).days:  # one row per day asked for: bounded by the calendar
+        asked = placed.sparkSession.createDataFrame([(d,) for d in days], "as_of date")
+        spread = spread.join(F.broadcast(asked), "as_of", "left_semi")
+    return spread.withColumn("weight", F.col("weight") * F.pow(F.lit(rate), F.datediff("as_of", lo))).select(*FLAT_COLUMNS)
 
 
 def _stored_weights(start: DataFrame, start_day: dt.date, counts: DataFrame, end: Column, ttl: int) -> DataFrame:

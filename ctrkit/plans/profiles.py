@@ -387,27 +387,44 @@ def run_user_profile_days(spark: SparkSession, base_dir: str, out_path: str,
                           rate: float = PR.DECAY_RATE, ttl: int = PR.TTL_DAYS) -> list[tuple]:
     """Write the profile snapshots of days with input and no finished snapshot.
 
-    Snapshots come from the closed form over all daily counts up to each
-    day, so missing days can be built in one job in any order.
+    Each stretch of missing days continues from the nearest day before it
+    whose snapshot is stored, in ``out_path`` or in the table
+    ``profile_snapshot``, and reads only the logs since then; without such a
+    day it starts from nothing.  A stretch is marked finished once written.
     """
     log = _ad_log(spark, base_dir)
-    done = finished_days(read_bookkeeping(spark, bookkeeping_path), task)
+    finished = finished_days(read_bookkeeping(spark, bookkeeping_path), task)
     todo = (scan_days(log, start, end).select(F.date_format("p_day", "yyyyMMdd").alias("day")).distinct()
-            .join(done, "day", "left_anti"))
-    days = sorted(dt.datetime.strptime(r[0], "%Y%m%d").date() for r in todo.collect())
+            .join(finished, "day", "left_anti"))
+    days = sorted(r[0] for r in todo.collect())
     if not days:
         return []
-    counts = materialize(PR.daily_profile(log.where(F.col("p_day") <= F.lit(days[-1]))))
-    snaps = PR.profiles_as_of(counts, days, rate, ttl)
-    profile_store.write_snapshots(snaps, out_path)
-    written = profile_store.read_snapshot_text(spark, out_path)
-    counts = dict(written.groupBy("snapshot_day").count().collect())
-    marks = [(task, d.strftime("%Y%m%d"), "done", int(counts.get(d.strftime("%Y%m%d"), 0)))
-             for d in days]
-    append_bookkeeping(spark, bookkeeping_path, marks)
+    own = profile_store.stored_days(spark, out_path)
+    stored = sorted({*own, *snapshot_days(spark, base_dir)})
+    stretches: dict[str | None, list[str]] = {}
+    for day in days:
+        stretches.setdefault(max((d for d in stored if d < day), default=None), []).append(day)
+    first = min(stretches, key=lambda d: d or "")
+    counts = materialize(PR.daily_profile(scan_days(log, first, days[-1])), "daily_counts")
+    marks = []
+    for base, missing in stretches.items():
+        state = None if base is None else (profile_store.read_snapshot_rows(spark, out_path, base) if base in own
+                                           else PR.load_profile_snapshot(_snapshot(spark, base_dir), base))
+        wanted = [_date(d) for d in missing]
+        profile_store.write_snapshots(
+            PR.decayed_weights(counts, wanted, rate, ttl, state, base and _date(base)), out_path)
+        lines = profile_store.read_snapshot_text(spark, out_path).where(F.col("snapshot_day").isin(missing))
+        sizes = dict(lines.groupBy("snapshot_day").count().collect())
+        built = [(task, day, "done", int(sizes.get(day, 0))) for day in missing]
+        append_bookkeeping(spark, bookkeeping_path, built)
+        marks += built
     return marks
 
 
+def _date(day: str) -> dt.date:
+    return dt.datetime.strptime(day, "%Y%m%d").date()
+
+
 def catch_up_profiles(spark: SparkSession, base_dir: str, stored_day: str = "20250228", last_day: str = "20250331",
                       rate: float = PR.DECAY_RATE, ttl: int = PR.TTL_DAYS, out: str | None = None) -> DataFrame:
     """Continue a stored profile snapshot through all log days up to ``last_day``.
@@ -423,11 +440,11 @@ def catch_up_profiles(spark: SparkSession, base_dir: str, stored_day: str = "202
     done = finished_days(read_bookkeeping(spark, book), task).where(F.col("day") <= last_day).agg(F.max("day")).first()[0]
     state = (profile_store.read_snapshot_rows(spark, snapshots, done) if done
              else PR.load_profile_snapshot(_snapshot(spark, base_dir), stored_day))
-    before, last = (dt.datetime.strptime(d, "%Y%m%d").date() for d in (done or stored_day, last_day))
+    before, last = _date(done or stored_day), _date(last_day)
     days = [before + dt.timedelta(days=i + 1) for i in range((last - before).days)]
     if days:
         counts = materialize(PR.daily_profile(scan_days(_ad_log(spark, base_dir), days[0], last)), "daily_counts")
-        profile_store.write_snapshots(PR.profiles_as_of(counts, days, rate, ttl, state, before), snapshots)
+        profile_store.write_snapshots(PR.decayed_weights(counts, days, rate, ttl, state, before), snapshots)
         append_bookkeeping(spark, book, [(task, f"{day:%Y%m%d}", "done", None) for day in days])
     return (profile_store.read_snapshot_rows(spark, snapshots, last) if days or done else state).select(
         F.lit(last).alias("as_of"), *PR.FLAT_COLUMNS[1:])

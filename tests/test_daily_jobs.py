@@ -8,6 +8,7 @@ import pytest
 
 from compare import assert_same_rows, check_against_sql, spark_rows
 from ctrkit.plans import profiles, reports, samples
+from ctrkit.sources import profile_store
 from ctrkit.sources.tables import scan_days
 
 
@@ -44,3 +45,18 @@ def test_backfill_finds_nothing_after_a_full_build(spark, sf0001, tmp_path):
     assert {r["task"] for r in first} <= {"ctr_samples"}
     assert {r["day"] for r in first} <= {"20250310", "20250311", "20250312"}
     assert samples.backfill_missing_days(spark, sf0001, **asked).count() == 0
+
+
+def test_profile_backfill_continues_from_the_nearest_snapshot(spark, sf0001, tmp_path):
+    """Days 8 to 12 are missing; 8 and 9 continue from day 7, the others from the stored 10th."""
+    out = str(tmp_path / "backfill")
+    out_path, book = f"{out}/user_profile", f"{out}/bookkeeping"
+    marks = profiles.run_user_profile_days(spark, sf0001, out_path, book, "20250305", "20250307")
+    marks += profiles.run_user_profile_days(spark, sf0001, out_path, book, "20250305", "20250312")
+    assert [m[1] for m in marks] == [f"202503{d:02}" for d in range(5, 13)]
+    assert all(status == "done" and lines > 0 for _, _, status, lines in marks)
+    assert profiles.run_user_profile_days(spark, sf0001, out_path, book, "20250305", "20250312") == []
+    for stored, day in (("20250228", "20250309"), ("20250310", "20250312")):
+        want = profiles.catch_up_profiles(spark, sf0001, stored, day)
+        assert_same_rows(spark_rows(profile_store.read_snapshot_rows(spark, out_path, day).select(*want.columns)),
+                         spark_rows(want))
