@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -19,6 +21,7 @@ from pyspark.sql.types import LongType
 from ctrkit.functions.buckets import FEATURE_COUNT_BOUNDS, bounds_from_table, bucket_index
 from ctrkit.functions.cleaning import parse_float32
 from ctrkit.functions.signatures import sign_slot_array
+from ctrkit.operators.embeddings import as_layer, as_lists, matrix, with_vectors, zero_vector
 
 FIELD_SEP = "\t"
 VALUE_SEP = "\x02"
@@ -264,25 +267,17 @@ def lookup_ids(exploded: DataFrame, table: DataFrame) -> DataFrame:
 
 def lookup_vectors(good: DataFrame, spec: FeatureSpec, table: DataFrame,
                    keys: list[str], dim: int = EMB_DIM) -> DataFrame:
-    """Concatenated slot vectors per line (zeros for unseen tokens), with hits.
+    """Concatenated slot vectors per line (zeros for unseen tokens), with hits."""
+    rows = good.select(F.monotonically_increasing_id().alias("_rid"), *keys, slot_tokens(spec).alias("tokens"))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(*keys).schema.fields)
 
-    Lines get a row id right after the scan; tokens are exploded, joined to
-    the embedding table by token (adaptive execution broadcasts a small
-    table and splits hot tokens otherwise), and regrouped per line: each
-    group holds exactly one row per slot.
-    """
-    keyed = good.withColumn("_rid", F.monotonically_increasing_id())
-    slots = F.sequence(F.lit(0), F.lit(len(spec.slots) - 1))
-    exploded = keyed.select("_rid", *keys, F.inline(F.arrays_zip(
-        slots.alias("i"), slot_tokens(spec).alias("token"))))
-    joined = exploded.join(table.select("token", "emb"), "token", "left")
-    zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
-    grouped = joined.groupBy("_rid", *keys).agg(
-        F.sort_array(F.collect_list(F.struct("i", F.coalesce("emb", zeros).alias("e"))))
-        .alias("_v"),
-        F.count("emb").cast("int").alias("hits"))
-    return grouped.select(*keys, F.flatten(F.transform("_v", lambda x: x["e"]))
-                          .alias("model_input"), "hits")
+    def look_up(samples: pa.Table, places: np.ndarray, words: pa.Table) -> pa.Table:
+        vectors = matrix(words["emb"])[places].reshape(len(places), -1)
+        hits = words["known"].to_numpy()[places].sum(axis=1).astype(np.int32)
+        return samples.select(keys).append_column("model_input", as_lists(vectors)).append_column("hits", pa.array(hits))
+
+    return with_vectors(rows, good.count(), [as_layer(table, dim)], zero_vector(dim), look_up,
+                        f"{schema}, model_input array<float>, hits int")
 
 
 def month_partition(day: Column, end: Column) -> Column:

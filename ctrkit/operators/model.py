@@ -5,32 +5,34 @@ concatenated vectors feed ReLU layers (256, 128, 64, 32) and one linear
 output, clipped to +-15, then a sigmoid.  The loss is the mean log loss
 plus ``l2 * sum(w**2) / 2`` over the dense kernels.
 
-Training runs in synchronous rounds.  Each round is one pass over a day's
-rows: ``mapInPandas`` computes the forward and backward pass of each
-partition with NumPy, pre-aggregates the embedding gradients by token
-inside the task, and emits the partition's dense gradient in fixed-size
-chunks.  Dense chunks are summed per chunk id (a bounded reduction: the
-model size, not the data, sets its width) and Adam updates the dense
-weights on the driver; embedding gradients are summed per token and Adam
-updates those rows with a join on the embedding table.  The dense weights
-travel to the executors as a broadcast, bounded by the architecture.
+A day's samples are dealt into shards.  Each task takes one shard through
+many small gradient steps, from the same starting weights; afterwards the
+weights are averaged over the shards by their numbers of samples, and each
+token's vector by how often the shards saw it.  Dense weights take Adam steps
+and travel to the tasks as a broadcast, bounded by the architecture.  Vectors
+take Adagrad steps, and only those of tokens seen that day are written.
 New tokens get vectors derived from a hash of (seed, token), so retries
 and reruns agree.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ctrkit.operators import encoding as E
+from ctrkit.operators.embeddings import SHARD_ROWS, as_lists, matrix, with_vectors, zero_vector
 
 LAYERS = (256, 128, 64, 32)
 CLIP = 15.0
-CHUNK = 4096
+# Weights that travel together when shards are averaged.
+CHUNK = 65_536
 
 
 @dataclass
@@ -38,11 +40,14 @@ class ModelConfig:
     dim: int = E.EMB_DIM
     layers: tuple[int, ...] = LAYERS
     l2: float = 1e-6
-    lr: float = 0.01
+    lr: float = 0.001
+    vector_lr: float = 0.05
+    batch: int = 32
     beta1: float = 0.9
     beta2: float = 0.999
     eps: float = 1e-8
-    rounds_per_day: int = 1
+    passes_per_day: int = 1
+    shard_rows: int = SHARD_ROWS
     seed: int = 7
     init_mean: float = 0.0
     init_std: float = 0.05
@@ -50,12 +55,16 @@ class ModelConfig:
 
 @dataclass
 class DenseState:
-    """Dense weights with their Adam moments and step count."""
+    """Dense weights with the moments and step count of a run of Adam steps."""
     weights: list[np.ndarray]
     m: list[np.ndarray] = field(default_factory=list)
     v: list[np.ndarray] = field(default_factory=list)
     step: int = 0
 
+    def __post_init__(self):
+        self.m = self.m or [np.zeros_like(w) for w in self.weights]
+        self.v = self.v or [np.zeros_like(w) for w in self.weights]
+
     @classmethod
     def init(cls, n_inputs: int, cfg: ModelConfig) -> DenseState:
         rng = np.random.default_rng(cfg.seed)
@@ -65,8 +74,7 @@ class DenseState:
             lim = np.sqrt(6.0 / (a + b))
             weights.append(rng.uniform(-lim, lim, size=(a, b)).astype(np.float32))
             weights.append(np.zeros(b, dtype=np.float32))
-        return cls(weights, [np.zeros_like(w) for w in weights],
-                   [np.zeros_like(w) for w in weights], 0)
+        return cls(weights)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights])
@@ -149,94 +157,67 @@ def new_vectors(token: Column | None, cfg: ModelConfig) -> Column:
     return F.array(*comps)
 
 
-def empty_moments(dim: int) -> Column:
-    return F.array_repeat(F.lit(0.0).cast("float"), dim)
-
-
-def start_table(table: DataFrame, dim: int) -> DataFrame:
-    """An embedding table (token, emb, last_seen) with zero Adam moments."""
-    return table.select("token", F.col("emb").cast("array<float>").alias("emb"),
-                        empty_moments(dim).alias("m"), empty_moments(dim).alias("v"),
-                        "last_seen")
+TRAINED_SCHEMA = ("chunk int, blob binary, token string, emb array<float>, squares array<float>, "
+                  "last_seen date, uses long")
 
 
-def row_inputs(rows: DataFrame, table: DataFrame, n_slots: int, keys: list[str],
-               cfg: ModelConfig | None = None) -> DataFrame:
-    """Per row: ``keys``, label, its slot tokens and concatenated vectors.
+def train_shards(rows: DataFrame, count: int, layers: Sequence[DataFrame], weights_bc, cfg: ModelConfig) -> DataFrame:
+    """Take every shard of ``rows`` through its own gradient steps.
 
-    ``rows`` holds ``keys``, ``label`` and ``tokens``.  Tokens missing from
-    ``table`` read as their derived starting vectors when ``cfg`` is given
-    (training), else as zeros (scoring with a fixed model).
+    Returns chunks of each shard's dense weights, scaled by its part of all
+    samples so that they add up to the average, and the vectors of its tokens.
     """
-    idx = F.sequence(F.lit(0), F.lit(n_slots - 1))
-    exploded = rows.select(*keys, "label",
-                           F.inline(F.arrays_zip(idx.alias("i"), F.col("tokens").alias("token"))))
-    joined = exploded.join(table.select("token", "emb"), "token", "left")
-    missing = (new_vectors(None, cfg) if cfg is not None
-               else F.array_repeat(F.lit(0.0).cast("float"), E.EMB_DIM))
-    grouped = joined.groupBy(*keys, "label").agg(
-        F.sort_array(F.collect_list(F.struct("i", "token", F.coalesce("emb", missing)
-                                             .alias("e")))).alias("_s"))
-    return grouped.select(
-        *keys, "label",
-        F.transform("_s", lambda s: s["token"]).alias("tokens"),
-        F.flatten(F.transform("_s", lambda s: s["e"])).alias("x"))
-
-
-GRAD_SCHEMA = "kind int, token string, chunk int, values array<float>, blob binary, n long"
-
-
-def gradient_pass(inputs: DataFrame, weights_bc, total: int, dim: int) -> DataFrame:
-    """One forward/backward pass; dense chunks (kind 0) and token grads (kind 1)."""
-    def run(batches):
-        import pandas as pd
-        weights = weights_bc.value
-        acc = [np.zeros_like(w) for w in weights]
-        tok_grad: dict[str, np.ndarray] = {}
-        tok_n: dict[str, int] = {}
-        seen = False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            seen = True
-            x = np.stack(pdf["x"].to_numpy()).astype(np.float32)
-            y = pdf["label"].to_numpy().astype(np.float32)
-            grads, dx = backward(weights, x, y, float(total))
-            for a, g in zip(acc, grads):
-                a += g
-            per_slot = dx.reshape(len(pdf), -1, dim)
-            toks = np.stack(pdf["tokens"].to_numpy())
-            flat_t = toks.ravel()
-            flat_g = per_slot.reshape(-1, dim)
-            frame = pd.DataFrame({"t": flat_t})
-            for t, ix in frame.groupby("t").indices.items():
-                g = flat_g[ix].sum(axis=0)
-                if t in tok_grad:
-                    tok_grad[t] += g
-                    tok_n[t] += len(ix)
-                else:
-                    tok_grad[t] = g
-                    tok_n[t] = len(ix)
-        if not seen:
-            return
-        flat = np.concatenate([a.ravel() for a in acc]).astype(np.float32)
-        chunks = [flat[i:i + CHUNK] for i in range(0, len(flat), CHUNK)]
-        yield pd.DataFrame({"kind": 0, "token": None, "chunk": np.arange(len(chunks)),
-                            "values": None, "blob": [c.tobytes() for c in chunks], "n": 0})
-        if tok_grad:
-            keys = list(tok_grad)
-            yield pd.DataFrame({"kind": 1, "token": keys, "chunk": -1,
-                                "values": [tok_grad[k].astype(np.float32) for k in keys],
-                                "blob": None, "n": [tok_n[k] for k in keys]})
-    return inputs.select("label", "tokens", "x").mapInPandas(run, GRAD_SCHEMA)
-
-
-# Partial sums per chunk of the dense gradient, so that no group holds every task's copy.
+    def train(samples: pa.Table, places: np.ndarray, words: pa.Table) -> pa.Table:
+        state = DenseState(list(weights_bc.value))
+        emb, squares = matrix(words["emb"]), matrix(words["squares"])
+        labels = samples["label"].to_numpy().astype(np.float32)
+        in_order = np.argsort(samples["_rid"].to_numpy())
+        draw = np.random.default_rng(cfg.seed)
+        for _ in range(cfg.passes_per_day):
+            order = in_order[draw.permutation(len(labels))]
+            for start in range(0, len(order), cfg.batch):
+                _step(state, emb, squares, places[order[start:start + cfg.batch]],
+                      labels[order[start:start + cfg.batch]], cfg)
+        flat = state.flat() * np.float32(len(labels) / count)
+        blobs = [flat[i:i + CHUNK].tobytes() for i in range(0, len(flat), CHUNK)]
+        dense = pa.table({"chunk": pa.array(range(len(blobs)), pa.int32()), "blob": pa.array(blobs, pa.binary())})
+        vectors = pa.table({"token": words["token"], "emb": as_lists(emb), "squares": as_lists(squares),
+                            "last_seen": words["last_seen"], "uses": np.bincount(places.ravel(), minlength=len(emb))})
+        return pa.concat_tables([dense, vectors], promote_options="default")
+
+    missing = new_vectors(None, cfg)
+    return with_vectors(rows.select("_rid", "label", "tokens"), count, layers, missing, train, TRAINED_SCHEMA,
+                        shard_rows=cfg.shard_rows)
+
+
+def _step(state: DenseState, emb: np.ndarray, squares: np.ndarray, places: np.ndarray, labels: np.ndarray,
+          cfg: ModelConfig) -> None:
+    """One gradient step on a few samples; changes the weights and vectors in place."""
+    inputs = emb[places].reshape(len(labels), -1)
+    grads, from_inputs = backward(state.weights, inputs, labels, float(len(labels)))
+    state.adam(grads, cfg)
+    touched, at = np.unique(places, return_inverse=True)
+    total = np.zeros((len(touched), cfg.dim), np.float32)
+    np.add.at(total, at.ravel(), from_inputs.reshape(-1, cfg.dim))
+    squares[touched] += total ** 2
+    emb[touched] -= cfg.vector_lr * total / (np.sqrt(squares[touched]) + cfg.eps)
+
+
+def averaged_vectors(trained: DataFrame, cfg: ModelConfig, day: dt.date) -> DataFrame:
+    """The tokens of all shards as a layer of changes, seen on ``day``."""
+    def mean(name: str) -> Column:
+        return F.array(*[(F.sum(F.col(name)[j] * F.col("uses")) / F.sum("uses")).cast("float") for j in range(cfg.dim)])
+    return trained.where(F.col("token").isNotNull()).groupBy("token").agg(
+        mean("emb").alias("emb"), mean("squares").alias("squares"),
+        F.greatest(F.max("last_seen"), F.lit(day)).alias("last_seen"))
+
+
+# Partial sums per chunk of the dense weights, so that no group holds every task's copy.
 PARTIAL_SUMS = 64
 
 
 def sum_chunks(chunks: DataFrame) -> DataFrame:
-    """Element-wise sum of the dense gradient chunks, per chunk id.
+    """Element-wise sum of the dense weight chunks, per chunk id.
 
     Chunks travel as float32 bytes, one per task and chunk id.  They are
     summed in two steps: within ``PARTIAL_SUMS`` parts of the tasks first,
@@ -254,60 +235,23 @@ def sum_chunks(chunks: DataFrame) -> DataFrame:
     return partial.groupBy("chunk").applyInPandas(add, "chunk int, blob binary")
 
 
-def adam_table(table: DataFrame, grads: DataFrame, step: int, cfg: ModelConfig,
-               day=None) -> DataFrame:
-    """Adam step on the embedding rows that received gradients.
+def _probabilities(weights: list[np.ndarray], places: np.ndarray, words: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Clipped logits and probabilities of samples given by the places of their tokens."""
+    *_, logit = forward(weights, matrix(words["emb"])[places].reshape(len(places), -1))
+    return logit.astype(np.float64), sigmoid(logit).astype(np.float64)
 
-    A full outer join: tokens new to the table enter with their derived
-    starting vector and zero moments.  Rows with a gradient were seen in
-    the batch, so their ``last_seen`` moves to ``day``.
-    """
-    g = (grads.groupBy("token")
-         .agg(F.array(*[F.sum(F.col("values")[j]) for j in range(cfg.dim)]).alias("g")))
-    zeros = empty_moments(cfg.dim)
-    joined = table.join(g, "token", "full").select(
-        "token", "g",
-        F.coalesce("emb", new_vectors(None, cfg)).alias("emb"),
-        F.coalesce("m", zeros).alias("m"), F.coalesce("v", zeros).alias("v"),
-        "last_seen")
-    b1, b2 = cfg.beta1, cfg.beta2
-    c1, c2 = 1 - b1 ** step, 1 - b2 ** step
-    has = F.col("g").isNotNull()
-    m = F.zip_with("m", "g", lambda a, b: (F.lit(b1) * a + F.lit(1 - b1) * b).cast("float"))
-    v = F.zip_with("v", "g", lambda a, b: (F.lit(b2) * a + F.lit(1 - b2) * b * b).cast("float"))
-    seen = F.col("last_seen") if day is None else F.when(
-        has, F.greatest(F.col("last_seen"), F.lit(day).cast("date"))).otherwise(F.col("last_seen"))
-    upd = joined.select("token", "emb", seen.alias("last_seen"), "g",
-                        F.when(has, m).otherwise(F.col("m")).alias("m"),
-                        F.when(has, v).otherwise(F.col("v")).alias("v"))
-    emb = F.zip_with(F.arrays_zip("emb", "m").alias("em"), "v", lambda em, vv: (
-        em["emb"] - F.lit(cfg.lr) * (em["m"] / c1) / (F.sqrt(vv / c2) + F.lit(cfg.eps))
-    ).cast("float"))
-    return upd.select("token", F.when(has, emb).otherwise(F.col("emb")).alias("emb"),
-                      "m", "v", "last_seen")
-
-
-SCORE_SCHEMA = "logit double, prob double"
-
-
-def score_inputs(inputs: DataFrame, weights_bc, keys: list[str]) -> DataFrame:
-    """Clipped logit and probability of each row."""
-    out_schema = (", ".join(f"{f.name} {f.dataType.simpleString()}"
-                            for f in inputs.select(*keys, "label").schema.fields)
-                  + ", " + SCORE_SCHEMA)
-
-    def run(batches):
-        weights = weights_bc.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["x"].to_numpy()).astype(np.float32)
-            _, _, _, zc = forward(weights, x)
-            out = pdf[[*keys, "label"]].copy()
-            out["logit"] = zc.astype(np.float64)
-            out["prob"] = sigmoid(zc).astype(np.float64)
-            yield out
-    return inputs.select(*keys, "label", "x").mapInPandas(run, out_schema)
+
+def score_rows(rows: DataFrame, layers: Sequence[DataFrame], weights_bc, keys: list[str], cfg: ModelConfig) -> DataFrame:
+    """Clipped logit and probability of each row; unknown tokens count as zeros."""
+    kept = [*keys, "label"]
+    schema = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in kept) + ", logit double, prob double"
+
+    def score(samples: pa.Table, places: np.ndarray, words: pa.Table) -> pa.Table:
+        logit, prob = _probabilities(weights_bc.value, places, words)
+        return samples.select(kept).append_column("logit", pa.array(logit)).append_column("prob", pa.array(prob))
+
+    return with_vectors(rows.select(*kept, "tokens"), rows.count(), layers, zero_vector(cfg.dim), score, schema,
+                        shard_rows=cfg.shard_rows)
 
 
 def forward_from_first(weights: list[np.ndarray], a1: np.ndarray) -> np.ndarray:
@@ -324,7 +268,7 @@ ABLATION_SCHEMA = ("slot int, label int, bin int, n long, p_sum double, abs_sum
                    "y_sum double, rows long")
 
 
-def masked_scores(inputs: DataFrame, weights_bc, n_slots: int, dim: int) -> DataFrame:
+def masked_scores(rows: DataFrame, layers: Sequence[DataFrame], weights_bc, n_slots: int, cfg: ModelConfig) -> DataFrame:
     """Per-slot score histograms with each slot's vector zeroed; slot 0 = none.
 
     One pass: inside each task the first layer is computed once and each
@@ -334,36 +278,28 @@ def masked_scores(inputs: DataFrame, weights_bc, n_slots: int, dim: int) -> Data
     """
     from ctrkit.operators.metrics import EVAL_THRESHOLDS as T
 
-    def run(batches):
-        import pandas as pd
+    def mask(samples: pa.Table, places: np.ndarray, words: pa.Table) -> pa.Table:
         weights = weights_bc.value
         w1, b1 = weights[0], weights[1]
         hist = np.zeros((n_slots + 1, 2, T), dtype=np.int64)
-        sums = np.zeros((n_slots + 1, 4), dtype=np.float64)
-        seen = False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            seen = True
-            x = np.stack(pdf["x"].to_numpy()).astype(np.float32)
-            y = pdf["label"].to_numpy().astype(np.int64)
-            full = x @ w1 + b1
-            for s in range(n_slots + 1):
-                a1 = full
-                if s > 0:
-                    lo, hi = (s - 1) * dim, s * dim
-                    a1 = full - x[:, lo:hi] @ w1[lo:hi]
-                p = sigmoid(forward_from_first(weights, a1))
-                b = np.maximum(np.ceil(p * (T - 1)) - 1, 0).astype(np.int64)
-                np.add.at(hist[s], (y, b), 1)
-                sums[s] += (len(y), y.sum(), p.sum(), np.abs(y - p).sum())
-        if not seen:
-            return
-        s_idx, y_idx, b_idx = np.nonzero(hist)
-        yield pd.DataFrame({"slot": s_idx, "label": y_idx, "bin": b_idx,
-                            "n": hist[s_idx, y_idx, b_idx], "p_sum": 0.0, "abs_sum": 0.0,
-                            "y_sum": 0.0, "rows": 0})
-        yield pd.DataFrame({"slot": np.arange(n_slots + 1), "label": -1, "bin": -1, "n": 0,
-                            "p_sum": sums[:, 2], "abs_sum": sums[:, 3], "y_sum": sums[:, 1],
-                            "rows": sums[:, 0].astype(np.int64)})
-    return inputs.select("label", "x").mapInPandas(run, ABLATION_SCHEMA)
+        x = matrix(words["emb"])[places].reshape(len(places), -1)
+        y = samples["label"].to_numpy().astype(np.int64)
+        full = x @ w1 + b1
+        sums = np.zeros((n_slots + 1, 3))
+        for s in range(n_slots + 1):
+            lo, hi = (s - 1) * cfg.dim, s * cfg.dim
+            p = sigmoid(forward_from_first(weights, full - x[:, lo:hi] @ w1[lo:hi] if s else full))
+            b = np.maximum(np.ceil(p * (T - 1)) - 1, 0).astype(np.int64)
+            np.add.at(hist[s], (y, b), 1)
+            sums[s] = y.sum(), p.sum(), np.abs(y - p).sum()
+        slot, label, bins = np.nonzero(hist)
+        counts = pa.table({"slot": slot.astype(np.int32), "label": label.astype(np.int32), "bin": bins.astype(np.int32),
+                           "n": hist[slot, label, bins]})
+        totals = pa.table({"slot": np.arange(n_slots + 1, dtype=np.int32), "label": np.full(n_slots + 1, -1, np.int32),
+                           "y_sum": sums[:, 0], "p_sum": sums[:, 1], "abs_sum": sums[:, 2],
+                           "rows": np.full(n_slots + 1, len(y))})
+        both = pa.concat_tables([counts, totals], promote_options="default")
+        return both.select(["slot", "label", "bin", "n", "p_sum", "abs_sum", "y_sum", "rows"])
+
+    return with_vectors(rows.select("_rid", "label", "tokens"), rows.count(), layers, zero_vector(cfg.dim), mask,
+                        ABLATION_SCHEMA, shard_rows=cfg.shard_rows)

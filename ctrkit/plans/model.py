@@ -1,11 +1,11 @@
 """Click-model jobs: train, score, evaluate day by day and rank slots.
 
 Training state lives in a state folder (under the session's checkpoint
-root): after every trained day the embedding table and the dense weights
-(with their Adam moments) are written there together with an index row, so
-a stopped run resumes after the last saved day.  Within a day, every round
-writes its gradients and the updated table, which cuts lineage and keeps
-each round's recomputation local after an executor loss.
+root): after every trained day the changed embeddings and the dense weights
+are written there, so
+a stopped run resumes after the last saved day.  The embedding table is kept
+as a base and the changes of single days, so a day writes only the tokens that
+it saw; now and then the changes are merged into a new base.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ctrkit.operators import embeddings as EM
 from ctrkit.operators import encoding as E
 from ctrkit.operators import metrics as M
 from ctrkit.operators import model as ML
@@ -45,136 +46,97 @@ def training_rows(spark: SparkSession, base_dir: str, spec: E.FeatureSpec,
     return spark.read.parquet(folder).withColumn("idx_date", F.col("idx_date").cast("string"))
 
 
+# Layers of changes after which they are merged with the base.
+MOST_CHANGES = 8
+
+
 class Trainer:
-    """Day-by-day synchronous training with per-day checkpoints."""
+    """Day-by-day training with per-day checkpoints."""
 
     def __init__(self, spark: SparkSession, spec: E.FeatureSpec, table: DataFrame,
                  state_dir: str, cfg: ML.ModelConfig | None = None):
         self.spark, self.spec, self.state = spark, spec, state_dir
         self.cfg = cfg or ML.ModelConfig()
         self.n_slots = len(spec.slots)
-        self.dense = ML.DenseState.init(self.n_slots * self.cfg.dim, self.cfg)
-        self.shapes = [w.shape for w in self.dense.weights]
-        self._initial_table = table
-        self.table = ML.start_table(table, self.cfg.dim)
-        self.table_path = None
-        self._k = 0
+        self._initial_table = EM.as_layer(table, self.cfg.dim)
         self.run = uuid.uuid4().hex[:12]  # a resumed run leaves the tables of saved days alone
         self.trained: list[str] = []
+        self.reset()
+        self.shapes = [w.shape for w in self.dense.weights]
         self._resume()
 
     def reset(self) -> None:
         """Back to the starting state (stored table, fresh dense weights)."""
         self.dense = ML.DenseState.init(self.n_slots * self.cfg.dim, self.cfg)
-        self.table = ML.start_table(self._initial_table, self.cfg.dim)
-        self.table_path = None
+        self.paths: list[str] = []  # of the base, once one was merged, and of the changes since
 
-    # ---- persistence
-    def _persist_table(self, table: DataFrame, name: str) -> DataFrame:
+    # ---- the embedding table
+    @property
+    def layers(self) -> list[DataFrame]:
+        written = [self.spark.read.schema(EM.LAYER_SCHEMA).parquet(path) for path in self.paths]
+        return written if self.paths and "/base-" in self.paths[0] else [self._initial_table, *written]
+
+    @property
+    def table(self) -> DataFrame:
+        """The whole current table: token, emb, squares, last_seen."""
+        return EM.merged(self.layers)
+
+    def _write(self, table: DataFrame, name: str) -> str:
         path = f"{self.state}/work/{self.run}/{name}"
         table.write.mode("overwrite").parquet(path)
-        self.table_path = path
-        return self.spark.read.parquet(path)
-
-    def _dense_rows(self, day: str) -> list[tuple]:
-        rows = []
-        for kind, arrs in (("w", self.dense.weights), ("m", self.dense.m), ("v", self.dense.v)):
-            flat = np.concatenate([a.ravel() for a in arrs]).astype(np.float32)
-            rows.append((day, kind, flat.tobytes(), self.table_path, self.dense.step))
-        return rows
+        return path
 
+    # ---- persistence
     def save(self, day: str) -> None:
-        """Record a trained day: dense weights and moments plus the table path.
-
-        One append: a day is saved exactly when its rows are in the table.
-        """
-        self.spark.createDataFrame(self._dense_rows(day), DENSE_SCHEMA).coalesce(1) \
+        """Record a trained day in one row: its dense weights and the layers of its table."""
+        self.spark.createDataFrame([(day, self.dense.flat().tobytes(), self.paths)], SAVED_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(f"{self.state}/dense")
         self.trained.append(day)
 
     def _resume(self) -> None:
         try:
-            saved = self.spark.read.parquet(f"{self.state}/dense")
+            saved = self.spark.read.schema(SAVED_SCHEMA).parquet(f"{self.state}/dense")
         except AnalysisException:  # nothing saved yet
             return
-        days = sorted(r[0] for r in saved.select("day").distinct().collect())
-        if not days:
-            return
-        self.load_day(days[-1], saved)
-        self.trained = days
+        self.trained = sorted(r[0] for r in saved.select("day").distinct().collect())
+        if self.trained:
+            self.load_day(self.trained[-1])
 
-    def load_day(self, day: str, saved: DataFrame | None = None) -> None:
+    def load_day(self, day: str) -> None:
         """Restore the model as it was saved after training ``day``."""
-        saved = saved if saved is not None else self.spark.read.parquet(f"{self.state}/dense")
-        rows = {r["kind"]: r for r in saved.where(F.col("day") == day).collect()}
-        for kind, attr in (("w", "weights"), ("m", "m"), ("v", "v")):
-            flat = np.frombuffer(rows[kind]["blob"], dtype=np.float32)
-            setattr(self.dense, attr, ML.unflatten(flat, self.shapes))
-        self.dense.step = int(rows["w"]["step"])
-        self.table_path = rows["w"]["table_path"]
-        if self.table_path:
-            self.table = self.spark.read.parquet(self.table_path)
+        saved = self.spark.read.schema(SAVED_SCHEMA).parquet(f"{self.state}/dense").where(F.col("day") == day).first()
+        self.dense = ML.DenseState(ML.unflatten(np.frombuffer(saved["weights"], np.float32), self.shapes))
+        self.paths = list(saved["layers"])
 
     # ---- training
     def train_day(self, rows: DataFrame, day: str, n: int | None = None) -> None:
-        """Train ``rounds_per_day`` rounds on one day's rows, then save the day."""
+        """Train on one day's rows, then save the day."""
         if day in self.trained:
             return
         n = rows.count() if n is None else n
         if n:
-            for _ in range(self.cfg.rounds_per_day):
-                self._round(rows, n, day)
+            bc = self.broadcast_weights()
+            trained = self.spark.read.schema(ML.TRAINED_SCHEMA).parquet(self._write(
+                ML.train_shards(rows, n, self.layers, bc, self.cfg), f"trained-{day}"))
+            chunks = ML.sum_chunks(trained.where(F.col("blob").isNotNull())).collect()  # as large as the model
+            flat = np.concatenate([np.frombuffer(r["blob"], np.float32) for r in sorted(chunks, key=lambda r: r["chunk"])])
+            self.dense = ML.DenseState(ML.unflatten(flat, self.shapes))
+            when = dt.datetime.strptime(day, "%Y%m%d").date()
+            self.paths.append(self._write(ML.averaged_vectors(trained, self.cfg, when), f"changes-{day}"))
+            if len(self.paths) > MOST_CHANGES:
+                self.paths = [self._write(self.table, f"base-{day}")]
+            bc.unpersist()
         self.save(day)
 
-    def _round(self, rows: DataFrame, n: int, day: str) -> None:
-        cfg = self.cfg
-        timer = _Timer()
-        bc = self.spark.sparkContext.broadcast(self.dense.weights)
-        inputs = ML.row_inputs(rows, self.table, self.n_slots, KEYS, cfg)
-        self._k += 1
-        grads = self._persist_table(
-            ML.gradient_pass(inputs, bc, n, cfg.dim), f"grads-{self._k}")
-        timer.mark("gradients")
-        chunks = ML.sum_chunks(grads.where(F.col("kind") == 0)).collect()
-        timer.mark("dense sum")
-        flat = np.concatenate([np.frombuffer(r["blob"], dtype=np.float32)
-                               for r in sorted(chunks, key=lambda r: r["chunk"])])
-        self.dense.adam(ML.unflatten(flat, self.shapes), cfg)
-        tok = grads.where(F.col("kind") == 1).select("token", "values")
-        self._k += 1
-        when = dt.datetime.strptime(day, "%Y%m%d").date()
-        self.table = self._persist_table(
-            ML.adam_table(self.table, tok, self.dense.step, cfg, when), f"table-{self._k}")
-        timer.mark("table update")
-        bc.unpersist()
-
     # ---- applying the model
     def broadcast_weights(self):
         return self.spark.sparkContext.broadcast(self.dense.weights)
 
-    def inputs(self, rows: DataFrame) -> DataFrame:
-        return ML.row_inputs(rows, self.table, self.n_slots, KEYS)
-
     def score(self, rows: DataFrame) -> DataFrame:
-        return ML.score_inputs(self.inputs(rows), self.broadcast_weights(), KEYS)
-
-
-DENSE_SCHEMA = "day string, kind string, blob binary, table_path string, step long"
-
-
-class _Timer:
-    """Per-step wall times of a training round, kept for inspection."""
-    log: list[tuple[str, float]] = []
+        return ML.score_rows(rows, self.layers, self.broadcast_weights(), KEYS, self.cfg)
 
-    def __init__(self):
-        import time
-        self._time = time.perf_counter
-        self._t = self._time()
 
-    def mark(self, step: str) -> None:
-        now = self._time()
-        _Timer.log.append((step, now - self._t))
-        self._t = now
+SAVED_SCHEMA = "day string, weights binary, layers array<string>"
 
 
 def day_counts(rows: DataFrame) -> dict[str, int]:
@@ -315,8 +277,8 @@ def slot_ablation(spark: SparkSession, base_dir: str, holdout: str | None = None
     days = _days(rows)
     holdout = holdout or days[-1]
     train_through(trainer, rows, [d for d in days if d < holdout])
-    inputs = trainer.inputs(rows.where(F.col("idx_date") == holdout))
-    out = ML.masked_scores(inputs, trainer.broadcast_weights(), trainer.n_slots, trainer.cfg.dim)
+    out = ML.masked_scores(rows.where(F.col("idx_date") == holdout), trainer.layers, trainer.broadcast_weights(),
+                           trainer.n_slots, trainer.cfg)
     hist = (out.where(F.col("label") >= 0)
             .groupBy("slot", "bin").agg(
                 F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("pos"),

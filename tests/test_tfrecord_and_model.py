@@ -81,7 +81,7 @@ def test_training_learns_a_planted_signal(spark, tmp_path):
     rows = spark.createDataFrame(data, "idx_date string, requestid string, label float, "
                                        "tokens array<string>, _rid long")
     table = spark.createDataFrame([], "token string, emb array<float>, last_seen date")
-    cfg = ML.ModelConfig(rounds_per_day=6, lr=0.05)
+    cfg = ML.ModelConfig(shard_rows=100)
     trainer = PM.Trainer(spark, spec, table, str(tmp_path / "state"), cfg)
     PM.train_through(trainer, rows, ["20250301", "20250302"])
     scored = trainer.score(rows.where(F.col("idx_date") == "20250303"))
@@ -91,3 +91,40 @@ def test_training_learns_a_planted_signal(spark, tmp_path):
     again = PM.Trainer(spark, spec, table, str(tmp_path / "state"), cfg)
     assert again.trained == ["20250301", "20250302"]
     assert np.allclose(again.dense.flat(), trainer.dense.flat())
+
+
+def test_default_training_predicts_the_next_day(spark, tmp_path):
+    """Made-up samples, 300 a day: two of 378 slots decide how likely a click is, the others are noise."""
+    spec = E.FeatureSpec(tuple(E.Feature(i + 1, f"f{i}", "request", "categorical", "ctx", i + 1) for i in range(378)))
+    rng = np.random.default_rng(2)
+    data = []
+    for day in range(1, 11):
+        values = rng.integers(0, 6, (300, 378))
+        clicks = rng.random(300) < 0.03 + 0.15 * (values[:, 3] % 3) + 0.15 * (values[:, 50] % 2)
+        data += [(f"202503{day:02}", f"r{day}-{i}", float(click), [f"f{j}\x01\x01{v}" for j, v in enumerate(row)], day * 1000 + i)
+                 for i, (row, click) in enumerate(zip(values.tolist(), clicks, strict=True))]
+    rows = spark.createDataFrame(data, "idx_date string, requestid string, label float, tokens array<string>, _rid long")
+    rows.write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    stored = [("f0\x01\x010", [0.5] * 9, dt.date(2025, 1, 1)), ("gone", [0.5] * 9, dt.date(2025, 1, 1))]
+    table = spark.createDataFrame(stored, "token string, emb array<float>, last_seen date")
+    trainer = PM.Trainer(spark, spec, table, str(tmp_path / "state"))
+    PM.train_through(trainer, rows, [f"202503{day:02}" for day in range(1, 10)])
+    scored = trainer.score(rows.where("idx_date = '20250310'")).withColumn("g", F.lit(1))
+    assert M.auc_exact(scored, ["g"], "label", "prob").first().auc >= 0.6
+
+    found = {r.token: r for r in trainer.table.collect()}
+    assert len(found) == 378 * 6 + 1
+    assert found["gone"].emb == [0.5] * 9 and found["gone"].last_seen == dt.date(2025, 1, 1)
+    assert found["f0\x01\x010"].last_seen == dt.date(2025, 3, 9)
+
+
+def test_a_day_writes_only_the_tokens_it_saw(spark, tmp_path):
+    """Made-up samples with one slot."""
+    spec = E.FeatureSpec((E.Feature(1, "f", "request", "categorical", "ctx", 1),))
+    rows = spark.createDataFrame([("20250301", "a", 1.0, ["x"], 1), ("20250302", "b", 0.0, ["y"], 2)],
+                                 "idx_date string, requestid string, label float, tokens array<string>, _rid long")
+    table = spark.createDataFrame([("z", [0.1] * 9, None)], "token string, emb array<float>, last_seen date")
+    trainer = PM.Trainer(spark, spec, table, str(tmp_path / "state"))
+    PM.train_through(trainer, rows, ["20250301", "20250302"])
+    assert [[r.token for r in layer.collect()] for layer in trainer.layers] == [["z"], ["x"], ["y"]]
