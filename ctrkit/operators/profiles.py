@@ -364,6 +364,15 @@ def profiles_as_of(counts: DataFrame, as_of_days: Sequence, rate: float = DECAY_
     return weights.join(latest.hint("merge"), ["as_of", "deviceid"]).select(*FLAT_COLUMNS)
 
 
+def aged(state: DataFrame, day: dt.date, later: Sequence[dt.date], rate: float = DECAY_RATE, ttl: int = TTL_DAYS) -> DataFrame:
+    """The long rows ``state`` of ``day`` on each later day, for devices without events since."""
+    days = F.explode(F.array(*[F.lit(d) for d in later]))
+    rows = state.drop("as_of").withColumn("as_of", days)
+    kept = F.col("last_active").isNull() | (F.datediff("as_of", "last_active") <= ttl)
+    weight = F.col("weight") * F.pow(F.lit(rate), F.datediff("as_of", F.lit(day)))
+    return rows.where(kept).withColumn("weight", weight).select(*FLAT_COLUMNS)
+
+
 def _placed_weights(counts: DataFrame, as_of_days: Sequence, ttl: int, start: DataFrame | None,
                     start_day: dt.date | None) -> tuple[DataFrame, Column]:
     """Each day's weights with the run of their device and its last visible day; and the last day asked for."""
