@@ -46,7 +46,7 @@ def export_day(samples: DataFrame, path: str, shards: int = SHARDS) -> None:
 
 
 def shard_counts(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
-    """(shard, records) for every record file of the current generation."""
+    """(shard, records) for every record file."""
     tfrecord.register(spark)
     files = tfrecord.record_files(local_path(path))
     shards = spark.createDataFrame([(tfrecord.shard_of(f),) for f in files], "shard int")
@@ -59,11 +59,15 @@ def shard_counts(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
 
 
 def export_sample_tfrecords(spark: SparkSession, base_dir: str, day=None,
-                            shards: int = SHARDS,
-                            min_rows: int = S.CTR_MIN_ROWS) -> DataFrame:
-    """A day's CTR samples as sharded TFRecord files; rows per written file."""
+                            shards: int = SHARDS, min_rows: int = S.CTR_MIN_ROWS,
+                            out: str | None = None) -> DataFrame:
+    """A day's CTR samples as sharded TFRecord files; rows per written file.
+
+    They lie in a folder of the day under ``out``, by default a new folder.
+    Exporting a day again replaces its files.
+    """
     day = day or _last_log_day(spark, base_dir)
-    path = f"{run_folder(spark, 'tfrecords')}/day={day.strftime('%Y%m%d')}"
+    path = f"{out or run_folder(spark, 'tfrecords')}/day={day.strftime('%Y%m%d')}"
     export_day(day_samples(spark, base_dir, day, min_rows), local_path(path), shards)
     counts = shard_counts(spark, path, ctr_sample_schema(spark, base_dir))
     return counts.select(F.lit(day).cast("date").alias("day"), "shard", "records")

@@ -14,46 +14,57 @@ both checksums and fail on a mismatch.  ``Example`` payloads are encoded
 and decoded by hand (three feature kinds: bytes, float and int64 lists).
 
 Files are written with pyarrow's filesystem layer, so paths may be local or
-on any filesystem pyarrow supports.  An overwrite writes a fresh
-generation folder and then points ``_CURRENT`` at it; files of earlier
-generations are left in place and no longer read.
+on any filesystem pyarrow supports.  Tasks write into a work folder; when all
+are done, their files are moved into place, over those of an earlier write,
+and the marker ``_SUCCESS`` is written last.  A write with fewer files than
+the folder holds is refused, as the others would stay.
 """
 
 from __future__ import annotations
 
+import functools
 import struct
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
+import numpy as np
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWriter,
                                     InputPartition, WriterCommitMessage)
 from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, FloatType,
                                IntegerType, LongType, StringType, StructType,
                                TimestampNTZType, TimestampType)
 
-# CRC32C (Castagnoli) lookup table, generated from the reflected polynomial.
+# CRC32C (Castagnoli), reflected.
 _CRC_POLY = 0x82F63B78
+_MASK_DELTA = 0xA282EAD8
+# Bytes that are looked up at once; shorter strings go byte by byte.
+_CRC_BLOCK, _CRC_SHORT = 4096, 64
 
 
-def _crc_table() -> list[int]:
-    table = []
-    for i in range(256):
-        c = i
-        for _ in range(8):
-            c = (c >> 1) ^ _CRC_POLY if c & 1 else c >> 1
-        table.append(c)
-    return table
-
-
-_CRC_TABLE = _crc_table()
-_MASK_DELTA = 0xA282EAD8
+@functools.cache
+def _crc_tables() -> tuple[list[int], np.ndarray]:
+    """What a byte adds to the checksum: as the last byte, and at each place of a block."""
+    last = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        last = np.where(last & 1, (last >> 1) ^ np.uint32(_CRC_POLY), last >> 1)
+    places = np.empty((_CRC_BLOCK, 256), np.uint32)
+    places[-1] = last
+    for i in range(_CRC_BLOCK - 2, -1, -1):
+        places[i] = last[places[i + 1] & 0xFF] ^ (places[i + 1] >> 8)
+    return last.tolist(), places
 
 
 def crc32c(data: bytes) -> int:
-    crc = 0xFFFFFFFF
-    table = _CRC_TABLE
-    for b in data:
-        crc = table[(crc ^ b) & 0xFF] ^ (crc >> 8)
+    last, places = _crc_tables()
+    crc, start = 0xFFFFFFFF, 0
+    while len(data) - start >= _CRC_SHORT:
+        block = np.frombuffer(data, np.uint8, min(_CRC_BLOCK, len(data) - start), start).copy()
+        block[:4] ^= np.frombuffer(struct.pack("<I", crc), np.uint8)
+        crc = int(np.bitwise_xor.reduce(places[np.arange(_CRC_BLOCK - len(block), _CRC_BLOCK), block]))
+        start += len(block)
+    for b in data[start:]:
+        crc = last[(crc ^ b) & 0xFF] ^ (crc >> 8)
     return crc ^ 0xFFFFFFFF
 
 
@@ -179,20 +190,16 @@ def frame(record: bytes) -> bytes:
             + struct.pack("<I", masked_crc(record)))
 
 
-def unframe(data: bytes) -> Iterator[bytes]:
-    pos = 0
-    while pos < len(data):
-        header = data[pos:pos + 8]
-        (length,) = struct.unpack("<Q", header)
-        (hcrc,) = struct.unpack("<I", data[pos + 8:pos + 12])
-        if hcrc != masked_crc(header):
+def unframe(stream: BinaryIO) -> Iterator[bytes]:
+    """The records of an open file, one at a time."""
+    while header := stream.read(12):
+        if len(header) < 12 or struct.unpack("<I", header[8:])[0] != masked_crc(header[:8]):
             raise ValueError("corrupt record length checksum")
-        rec = data[pos + 12:pos + 12 + length]
-        (dcrc,) = struct.unpack("<I", data[pos + 12 + length:pos + 16 + length])
-        if dcrc != masked_crc(rec):
+        (length,) = struct.unpack("<Q", header[:8])
+        record, checksum = stream.read(length), stream.read(4)
+        if len(checksum) < 4 or struct.unpack("<I", checksum)[0] != masked_crc(record):
             raise ValueError("corrupt record payload checksum")
-        yield rec
-        pos += 16 + length
+        yield record
 
 
 # ------------------------------------------------------------ value mapping
@@ -265,16 +272,6 @@ def _fs(path: str):
     return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
-def _current_dir(path: str) -> str:
-    filesystem, root = _fs(path)
-    from pyarrow import fs
-    marker = f"{root.rstrip('/')}/_CURRENT"
-    if filesystem.get_file_info(marker).type == fs.FileType.File:
-        with filesystem.open_input_stream(marker) as f:
-            return f"{root.rstrip('/')}/{f.read().decode().strip()}"
-    return root
-
-
 class _Commit(WriterCommitMessage):
     def __init__(self, file: str, records: int):
         self.file = file
@@ -282,22 +279,20 @@ class _Commit(WriterCommitMessage):
 
 
 class TFRecordWriter(DataSourceWriter):
-    def __init__(self, path: str, schema: StructType, overwrite: bool, gen: str,
-                 shards: int | None = None):
-        self.path, self.schema, self.overwrite, self.gen = path, schema, overwrite, gen
-        self.shards = shards
+    def __init__(self, path: str, schema: StructType, shards: int | None = None):
+        self.path, self.schema, self.shards = path, schema, shards
+        self.work = f"_work-{uuid.uuid4().hex[:12]}"
 
-    def _target(self) -> str:
-        _, root = _fs(self.path)
-        return f"{root.rstrip('/')}/{self.gen}"
+    def _folder(self) -> str:
+        return _fs(self.path)[1].rstrip("/")
 
     def write(self, rows) -> _Commit:
         from pyspark import TaskContext
         filesystem, _ = _fs(self.path)
-        part = TaskContext.get().partitionId()
-        target = self._target()
-        filesystem.create_dir(target, recursive=True)
-        name = f"{target}/part-{part:05d}.tfrecord"
+        task = TaskContext.get()
+        work = f"{self._folder()}/{self.work}"
+        filesystem.create_dir(work, recursive=True)
+        name = f"{work}/part-{task.partitionId():05d}.{task.taskAttemptId()}.tfrecord"
         fields = [(f.name, f.dataType, _kind(f.dataType)) for f in self.schema.fields]
         n = 0
         with filesystem.open_output_stream(name) as out:
@@ -312,21 +307,24 @@ class TFRecordWriter(DataSourceWriter):
         return _Commit(name, n)
 
     def commit(self, messages) -> None:
-        filesystem, root = _fs(self.path)
-        target = self._target()
-        filesystem.create_dir(target, recursive=True)
-        if self.shards:
-            # Partitions that held no rows may not have run; their shards
-            # exist all the same, as empty record files.
-            written = {shard_of(m.file) for m in messages if isinstance(m, _Commit)}
-            for part in range(self.shards):
-                if part not in written:
-                    with filesystem.open_output_stream(f"{target}/part-{part:05d}.tfrecord"):
-                        pass
-        with filesystem.open_output_stream(f"{root.rstrip('/')}/_CURRENT") as f:
-            f.write(self.gen.encode())
-        with filesystem.open_output_stream(f"{self._target()}/_SUCCESS") as f:
-            f.write(b"")
+        filesystem, _ = _fs(self.path)
+        folder = self._folder()
+        # Partitions that held no rows may not have run; their shards
+        # exist all the same, as empty record files.
+        written = {shard_of(m.file): m.file for m in messages if isinstance(m, _Commit)}
+        shards = range(self.shards) if self.shards else sorted(written)
+        filesystem.create_dir(f"{folder}/{self.work}", recursive=True)
+        left = {shard_of(f) for f in record_files(self.path)} - set(shards)
+        if left:
+            raise ValueError(f"{self.path} holds {len(left)} record files that this write would not replace")
+        for part in shards:
+            target = f"{folder}/part-{part:05d}.tfrecord"
+            if part in written:
+                filesystem.move(written[part], target)
+            else:
+                filesystem.open_output_stream(target).close()
+        filesystem.delete_dir(f"{folder}/{self.work}")
+        filesystem.open_output_stream(f"{folder}/_SUCCESS").close()
 
     def abort(self, messages) -> None:
         filesystem, _ = _fs(self.path)
@@ -336,6 +334,7 @@ class TFRecordWriter(DataSourceWriter):
 
 
 SHARD_COLUMN = "_shard"
+READ_AHEAD = 2**20
 
 
 def shard_of(path: str) -> int:
@@ -344,10 +343,9 @@ def shard_of(path: str) -> int:
 
 
 def record_files(path: str) -> list[str]:
-    """The record files of the current generation under ``path``."""
+    """The record files in the folder ``path``."""
     from pyarrow import fs
-    filesystem, _ = _fs(path)
-    folder = _current_dir(path)
+    filesystem, folder = _fs(path)
     infos = filesystem.get_file_info(fs.FileSelector(folder, recursive=False))
     return sorted(i.path for i in infos
                   if i.type == fs.FileType.File and i.path.endswith(".tfrecord"))
@@ -367,14 +365,13 @@ class TFRecordReader(DataSourceReader):
 
     def read(self, partition: _File):
         filesystem, _ = _fs(self.path)
-        with filesystem.open_input_stream(partition.path) as f:
-            data = f.read()
         fields = [(fl.name, fl.dataType) for fl in self.schema.fields]
         shard = shard_of(partition.path)
-        for rec in unframe(data):
-            ex = decode_example(rec)
-            yield tuple(shard if name == SHARD_COLUMN else _from_values(ex.get(name), dtype)
-                        for name, dtype in fields)
+        with filesystem.open_input_stream(partition.path, buffer_size=READ_AHEAD) as stream:
+            for rec in unframe(stream):
+                ex = decode_example(rec)
+                yield tuple(shard if name == SHARD_COLUMN else _from_values(ex.get(name), dtype)
+                            for name, dtype in fields)
 
 
 class TFRecordDataSource(DataSource):
@@ -386,9 +383,8 @@ class TFRecordDataSource(DataSource):
         raise ValueError("the tfrecord source needs an explicit schema")
 
     def writer(self, schema: StructType, overwrite: bool) -> TFRecordWriter:
-        gen = f"gen-{uuid.uuid4().hex[:12]}"
         shards = int(self.options["shards"]) if "shards" in self.options else None
-        return TFRecordWriter(self.options["path"], schema, overwrite, gen, shards)
+        return TFRecordWriter(self.options["path"], schema, shards)
 
     def reader(self, schema: StructType) -> TFRecordReader:
         return TFRecordReader(self.options["path"], schema)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import os
 import random
 
 import numpy as np
@@ -22,8 +24,9 @@ def test_tfrecord_round_trip_and_shards(spark, sf001, tmp_path):
     day = dt.date(2025, 3, 20)
     rows = T.day_samples(spark, sf001, day, min_rows=0)
     path = str(tmp_path / "day")
-    T.export_day(rows, path, shards=7)
-    assert len(tfrecord.record_files(path)) == 7
+    T.export_day(rows.limit(3), path, shards=7)
+    T.export_day(rows, path, shards=7)  # replaces the first export
+    assert sorted(os.listdir(path)) == ["_SUCCESS", *(f"part-{i:05d}.tfrecord" for i in range(7))]
     back = (spark.read.format("tfrecord").schema(T.ctr_sample_schema(spark, sf001)).load(path))
     assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in rows.collect()])
     counts = T.shard_counts(spark, path, T.ctr_sample_schema(spark, sf001)).collect()
@@ -34,7 +37,26 @@ def test_tfrecord_checksum_failure_is_loud(tmp_path):
     rec = tfrecord.frame(tfrecord.encode_example({"a": ("bytes", [b"x"])}))
     broken = rec[:-1] + bytes([rec[-1] ^ 1])
     with pytest.raises(ValueError):
-        list(tfrecord.unframe(broken))
+        list(tfrecord.unframe(io.BytesIO(broken)))
+    with pytest.raises(ValueError):
+        list(tfrecord.unframe(io.BytesIO(rec[:-6])))
+    assert list(tfrecord.unframe(io.BytesIO(rec * 3))) == [rec[12:-4]] * 3
+
+
+def test_checksums_of_short_and_long_data():
+    assert tfrecord.crc32c(b"123456789") == 0xE3069283  # the published check value
+    assert tfrecord.crc32c(bytes(32)) == 0x8A9136AA
+
+    def plain(data):
+        crc = 0xFFFFFFFF
+        for byte in data:
+            crc ^= byte
+            for _ in range(8):
+                crc = crc >> 1 ^ (0x82F63B78 if crc & 1 else 0)
+        return crc ^ 0xFFFFFFFF
+
+    data = random.Random(4).randbytes(9000)
+    assert all(tfrecord.crc32c(data[:n]) == plain(data[:n]) for n in (0, 3, 63, 64, 4096, 4097, 4161, 9000))
 
 
 def test_backward_matches_finite_differences():
