@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from ctrkit.functions.cleaning import day_from_yyyymmdd
 from ctrkit.functions.signatures import sign_string
 from ctrkit.operators import encoding as E
 from ctrkit.plans.sqltext import parse_float as sql_float
-from ctrkit.session import run_folder
+from ctrkit.session import materialize, run_folder
 from ctrkit.sources import exports
 from ctrkit.sources.tables import read_table
 
@@ -391,25 +392,51 @@ def evict_embeddings(spark: SparkSession, base_dir: str, keep: int = 100_000_000
 
 
 def keep_most_recent(table: DataFrame, keep: int) -> DataFrame:
-    """The ``keep`` rows with the latest ``last_seen``, ties by smaller id.
+    """The ``keep`` rows with the latest ``last_seen``, ties by smaller id; null dates come last.
 
     A per-day histogram (one row per day) finds the cut-off day; days after
-    it are kept whole and only the cut-off day is ranked, by a sort on id.
+    it are kept whole, and of that day the smallest ids.
     """
+    table = materialize(table, "embedding_dates")
     per_day = sorted(table.groupBy("last_seen").count().collect(),
                      key=lambda r: r[0] or dt.date.min, reverse=True)
-    total, cutoff, room = 0, None, 0
-    for day, n in per_day:
-        if total + n > keep:
-            cutoff, room = day, keep - total
+    room = keep
+    for cutoff, n in per_day:
+        if n > room:
+            newer = F.col("last_seen").isNotNull() if cutoff is None else F.col("last_seen") > F.lit(cutoff)
+            on_cut = table.where(F.col("last_seen").eqNullSafe(F.lit(cutoff)))
+            return table.where(newer).unionByName(smallest_ids(on_cut, room))
+        room -= n
+    return table
+
+
+# Rows that may be sorted at once to pick the smallest ids.
+SORTED_ROWS = 1_000_000
+
+
+def smallest_ids(rows: DataFrame, k: int, sorted_rows: int = SORTED_ROWS) -> DataFrame:
+    """The ``k`` rows with the smallest ``id`` (a long), found by counting ids by their leading bits.
+
+    Ranges below the one that holds the ``k``-th id are kept whole.  That
+    range is divided by the next ten bits until few enough rows are left.
+    """
+    kept, shift = [], 64
+    in_order = F.col("id").bitwiseXOR(F.lit(-2**63))  # as unsigned numbers, in the order of the ids
+    while shift > 4:
+        shift -= 10
+        leading = F.shiftrightunsigned(in_order, shift)
+        ranges = sorted(rows.groupBy(leading.alias("leading")).count().collect())  # 1,024 at most
+        for start, n in ranges:
+            if n > k:
+                break
+            k -= n
+        else:
+            return reduce(DataFrame.unionByName, [*kept, rows])
+        kept.append(rows.where(leading < start))
+        rows = rows.where(leading == start)
+        if n <= sorted_rows:
             break
-        total += n
-    if cutoff is None:
-        return table
-    newer = table.where(F.col("last_seen") > F.lit(cutoff))
-    on_cut = (table.where(F.col("last_seen") == F.lit(cutoff))
-              .orderBy("id").limit(room))
-    return newer.unionByName(on_cut)
+    return reduce(DataFrame.unionByName, [*kept, rows.orderBy("id").limit(k)])
 
 
 EVICT_EMBEDDINGS_SQL = _SQL_LINES + f"""

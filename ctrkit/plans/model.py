@@ -24,6 +24,7 @@ from ctrkit.operators import metrics as M
 from ctrkit.operators import model as ML
 from ctrkit.plans.encoding import feature_spec
 from ctrkit.session import checkpoint_root, run_folder
+from ctrkit.sources.exports import write_partitions
 from ctrkit.sources.tables import read_table
 
 KEYS = ["_rid", "idx_date", "requestid"]
@@ -239,31 +240,34 @@ def day_metrics(pred: DataFrame) -> DataFrame:
                     "auc"))
 
 
-def evaluate_next_day(spark: SparkSession, base_dir: str,
-                      cfg: ML.ModelConfig | None = None) -> DataFrame:
+def evaluate_next_day(spark: SparkSession, base_dir: str, cfg: ML.ModelConfig | None = None,
+                      out: str | None = None) -> DataFrame:
     """Score each day with the model trained through the day before it.
 
-    Each day's predictions are written to a day-partitioned table as it is
-    scored; the metrics of the scored days are then computed in one job and
-    appended to a metrics history table.
+    Predictions and metrics go to day-partitioned tables under ``out``, by
+    default a new folder.  A run replaces the days that it scores and leaves
+    all others.  Returns the whole metrics history, one row per day.
     """
     _, root, rows, trainer = _setup(spark, base_dir, "evaluate_next_day", cfg)
     days = _days(rows)
+    root = out or root
     preds_path, history_path = f"{root}/predictions", f"{root}/metrics_history"
     counts = day_counts(rows)
     for prev, day in zip(days, days[1:]):
         train_through(trainer, rows, [prev], counts)
-        pred = trainer.score(rows.where(F.col("idx_date") == day)).drop("_rid")
-        (pred.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("idx_date").parquet(preds_path))
-    if len(days) < 2:
-        return spark.createDataFrame([], "day string, cnt bigint, real_ctr double, prob double, "
-                                         "pcoc double, mae double, auc double")
-    # Metrics of every scored day in one job, appended to the history table.
-    written = spark.read.parquet(preds_path).withColumn(
-        "idx_date", F.col("idx_date").cast("string"))
-    day_metrics(written).write.mode("append").parquet(history_path)
-    return spark.read.parquet(history_path)
+        write_partitions(trainer.score(rows.where(F.col("idx_date") == day)).drop("_rid"), preds_path, "idx_date")
+    if len(days) > 1:  # the metrics of all scored days in one job
+        written = spark.read.parquet(preds_path).withColumn("idx_date", F.col("idx_date").cast("string"))
+        write_partitions(day_metrics(written.where(F.col("idx_date").isin(days[1:]))), history_path, "day")
+    history = spark.read.schema(HISTORY_SCHEMA)
+    try:
+        return history.parquet(history_path).select(*HISTORY_COLUMNS)
+    except AnalysisException:  # no day was ever scored
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+
+
+HISTORY_SCHEMA = "day string, cnt bigint, real_ctr double, prob double, pcoc double, mae double, auc double"
+HISTORY_COLUMNS = [field.split()[0] for field in HISTORY_SCHEMA.split(", ")]
 
 
 def slot_ablation(spark: SparkSession, base_dir: str, holdout: str | None = None,

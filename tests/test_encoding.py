@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import random
 
 import numpy as np
 import pytest
@@ -106,3 +108,17 @@ def test_keep_most_recent_breaks_ties_by_id(spark):
                                   "compact_partitions"])
 def test_matches_reference_sql(spark, sf0001, name):
     check_against_sql(getattr(P, name)(spark, sf0001), sf0001, getattr(P, f"{name.upper()}_SQL"))
+
+
+def test_most_recent_rows_with_null_dates_and_any_id(spark):
+    draw = random.Random(6)
+    ids = [draw.randrange(-2**63, -20) for _ in range(30)] + [draw.randrange(20, 2**63) for _ in range(30)] + [*range(-20, 20)]
+    dates = [None, dt.date(2025, 1, 1), dt.date(2025, 1, 2)]
+    rows = [(i, draw.choice(dates)) for i in ids]
+    table = spark.createDataFrame(rows, "id long, last_seen date")
+    ranked = sorted(rows, key=lambda r: (-(r[1] or dt.date.min).toordinal(), r[0]))
+    for keep in (0, 1, 40, 75, 99, 100, 500):
+        assert {tuple(r) for r in P.keep_most_recent(table, keep).collect()} == set(ranked[:keep])
+    for k in (0, 7, 50, 100):
+        got = P.smallest_ids(table, k, sorted_rows=2)
+        assert sorted(r.id for r in got.collect()) == sorted(ids)[:k]

@@ -18,6 +18,7 @@ from ctrkit.operators import model as ML
 from ctrkit.plans import model as PM
 from ctrkit.plans import tfrecords as T
 from ctrkit.sources import tfrecord
+from ctrkit.sources.tables import read_table
 
 
 def test_tfrecord_round_trip_and_shards(spark, sf001, tmp_path):
@@ -150,3 +151,17 @@ def test_a_day_writes_only_the_tokens_it_saw(spark, tmp_path):
     trainer = PM.Trainer(spark, spec, table, str(tmp_path / "state"))
     PM.train_through(trainer, rows, ["20250301", "20250302"])
     assert [[r.token for r in layer.collect()] for layer in trainer.layers] == [["z"], ["x"], ["y"]]
+
+
+def test_evaluation_keeps_one_row_per_day(spark, sf0001, tmp_path):
+    base, out = str(tmp_path / "tables"), str(tmp_path / "history")
+    for name in ("feature_spec", "bucket_bounds", "embedding_state"):
+        read_table(spark, sf0001, name).write.parquet(f"{base}/{name}.parquet")
+    packed = read_table(spark, sf0001, "packed_samples")
+    days = sorted(r[0] for r in packed.select("idx_date").distinct().collect())[:4]
+    histories = []
+    for found in (days[:3], days[1:]):
+        packed.where(F.col("idx_date").isin(found)).write.mode("overwrite").parquet(f"{base}/packed_samples.parquet")
+        histories.append(PM.evaluate_next_day(spark, base, out=out).collect())
+    assert [sorted(r.day for r in h) for h in histories] == [days[1:3], days[1:]]
+    assert [r.cnt for r in histories[0] if r.day == days[1]] == [r.cnt for r in histories[1] if r.day == days[1]]
