@@ -78,7 +78,8 @@ def good_line(line: Column) -> Column:
     """
     litter = _left(line, r"[^#*$%&|<>!{}]+") > MAX_SYMBOL_SHARE * F.length(line)
     menu = line.rlike(r"^(?:[^|»›•]*[|»›•]){%d}" % MENU_SEPARATORS)
-    stub = line.rlike(r"^\s*(?:[^\s.,;:!?…\"']+\s*){1,3}$")
+    word = r"[^\s.,;:!?…\"']++"  # never cut short, so that a long one is read only once
+    stub = line.rlike(rf"^\s*+{word}(?:\s++{word}){{0,2}}+\s*+$")
     furniture = line.rlike("(?i)" + "|".join(BOILERPLATE))
     return ~(litter | menu | stub | furniture)
 

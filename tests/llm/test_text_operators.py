@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ctrkit.llm import cleaning, components, decontamination, packing, sharding, simhash
 
@@ -180,3 +182,14 @@ def test_empty_tables(table):
     docs = table([], DOCS)
     assert simhash.near_duplicates(docs).count() == cleaning.clean_documents(docs).count() == 0
     assert packing.pack_documents(docs, 100).count() == sharding.assign_shards(docs, 100).count() == 0
+
+
+def test_a_very_long_word_is_judged_quickly(table):
+    """Made-up lines: one unbroken word of a million characters, alone and before a full stop."""
+    word = "x" * 1_000_000
+    lines = table([(word,), (word + ".",), ("one two three",), (" one  two three four",)], "line string")
+    judged = lines.select(cleaning.good_line(F.col("line")))
+    judged.collect()
+    start = time.perf_counter()
+    assert [r[0] for r in judged.collect()] == [False, True, False, True]
+    assert time.perf_counter() - start < 1
