@@ -86,7 +86,7 @@ def _frequent_pairs(body: np.ndarray, bits: int, most: int) -> tuple[np.ndarray,
     owner[slot] = np.arange(len(slot), dtype=np.int32)
     own = owner[slot]
     counted = (left == left[own]) & (right == right[own])
-    uses = np.bincount(slot[counted], minlength=1 << bits)[slot]
+    uses = np.bincount(slot[counted], minlength=1 << bits).astype(np.int32)[slot]
     uses[~counted] = 0
     places = np.flatnonzero(_without_overlaps(uses))
 
@@ -110,10 +110,12 @@ def _without_overlaps(uses: np.ndarray) -> np.ndarray:
     In a run of equally frequent neighbours, such as one repeated symbol,
     every other pair is taken; where two runs meet, the more frequent pair.
     """
-    places = np.arange(len(uses))
-    new_run = np.concatenate([[True], uses[1:] != uses[:-1]])
-    offset = places - np.maximum.accumulate(np.where(new_run, places, 0))
-    taken = (uses >= LEAST_USES) & (offset % 2 == 0)
+    places = np.arange(len(uses), dtype=np.int32)
+    same = np.concatenate([[False], uses[1:] == uses[:-1]])
+    run_start = places.copy()
+    run_start[same] = 0
+    offset = places - np.maximum.accumulate(run_start)
+    taken = (uses >= LEAST_USES) & (offset & 1 == 0)
     clash = taken[:-1] & taken[1:]
     first_wins = uses[:-1] >= uses[1:]
     taken[1:] &= ~(clash & first_wins)

@@ -31,6 +31,8 @@ BLOCK_TOKENS = 1_000_000
 ENCODED_TOGETHER = 500
 # Distinct words remembered by a worker process; beyond it, it starts afresh.
 KNOWN_WORDS = 1_000_000
+# New words that go through the tokenizer as one text.
+WORDS_TOGETHER = 8
 # A space between white space, or at the end after white space: no word boundary for the tokenizer.
 JOINED_SPACES = re.compile(r"\s (?:\s|$)")
 # Symbols take two bytes if that leaves room for enough rules beside the vocabulary, else four.
@@ -53,11 +55,29 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        # Ids whose text starts with a space, which byte-level vocabularies write as this letter.
+        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
 
     def direct(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts as unsigned 32-bit integers."""
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of words with a space before each.
+
+        Several go through the tokenizer as one text, which costs it less;
+        their ids part where one starts with a space.  Words with white space
+        at an end would run into their neighbours and are encoded alone.
+        """
+        alone = [word for word in words if not word or word.strip() != word]
+        self.known.update(zip(alone, self.direct([f" {word}" for word in alone]), strict=True))
+        joined = [word for word in words if word and word.strip() == word]
+        texts = [f" {' '.join(joined[i:i + WORDS_TOGETHER])}" for i in range(0, len(joined), WORDS_TOGETHER)]
+        data = b"".join(self.direct(texts))
+        places = [*(4 * np.flatnonzero(self.spaced[np.frombuffer(data, np.uint32)])).tolist(), len(data)]
+        self.known.update((word, data[a:b]) for word, a, b in zip(joined, places[:-1], places[1:], strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """As ``direct``, by words."""
         simple = [not JOINED_SPACES.search(text) for text in texts]
@@ -69,9 +89,8 @@ class WordEncoder:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         known = self.known
-        new = list({word for rest in words for word in rest if word not in known})
-        known.update(zip(new, self.direct([f" {word}" for word in new]), strict=True))
-        return [head + b"".join([known[word] for word in rest])
+        self.learn(list(set().union(*words).difference(known)))
+        return [head + b"".join(map(known.__getitem__, rest))
                 for head, rest in zip(self.direct(heads), words, strict=True)]
 
 
