@@ -30,7 +30,7 @@ BLOCK_TOKENS = 1_000_000
 # Documents encoded together, so that new words go to the tokenizer in one call.
 ENCODED_TOGETHER = 500
 # Distinct words remembered by a worker process; beyond it, it starts afresh.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 1_500_000
 # New words that go through the tokenizer as one text.
 WORDS_TOGETHER = 8
 # A space between white space, or at the end after white space: no word boundary for the tokenizer.
