@@ -187,3 +187,20 @@ def test_many_days_from_a_stored_state_equal_daily_steps(spark):
         want += rows
         stepped = spark.createDataFrame(rows, start.schema)
     assert_same_rows(spark_rows(got), [tuple(r) for r in want])
+
+
+def test_event_counts_combine_into_one_record(spark):
+    counts = [(D0, "a", "imp", None, None, 3), (D0, "a", "imp", "osv", "x", 2), (D0, "a", "imp", "osv", "y", 1),
+              (D0, "a", "clk", None, None, 1), (D0, "b", "clk", None, None, 2)]
+    got = {r.deviceid: r.asDict(recursive=True) for r in PR.combine_event_profiles(
+        spark.createDataFrame(counts, COUNT_SCHEMA)).collect()}
+    assert got["a"]["imp"] == {"cnt": 3.0, "dims": {"osv": {"x": 2.0, "y": 1.0}}}
+    assert got["a"]["clk"] == {"cnt": 1.0, "dims": {}}
+    assert got["b"]["imp"] is None and got["b"]["clk"]["cnt"] == 2.0
+
+
+def test_defaults_and_masks_of_missing_profiles(spark):
+    rows = spark.createDataFrame([("3", ["a_1", "_"]), (None, None)], "u_imp_cnt_d90 string, u_cid_imp_cnt_d90 array<string>")
+    filled = PR.fill_profile_defaults(rows, k=2)
+    got = filled.select("u_imp_cnt_d90", "u_cid_imp_cnt_d90", PR.padding_mask(F.col("u_cid_imp_cnt_d90"))).collect()
+    assert [tuple(r) for r in got] == [("3", ["a_1", "_"], [1.0, 0.0]), ("1", ["_", "_"], [0.0, 0.0])]
