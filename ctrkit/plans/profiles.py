@@ -412,7 +412,7 @@ def run_user_profile_days(spark: SparkSession, base_dir: str, out_path: str,
                                            else PR.load_profile_snapshot(_snapshot(spark, base_dir), base))
         wanted = [_date(d) for d in missing]
         profile_store.write_snapshots(
-            PR.decayed_weights(counts, wanted, rate, ttl, state, base and _date(base)), out_path)
+            PR.profiles_as_of(counts, wanted, rate, ttl, state, base and _date(base)), out_path)
         lines = profile_store.read_snapshot_text(spark, out_path).where(F.col("snapshot_day").isin(missing))
         sizes = dict(lines.groupBy("snapshot_day").count().collect())
         built = [(task, day, "done", int(sizes.get(day, 0))) for day in missing]
@@ -444,7 +444,7 @@ def catch_up_profiles(spark: SparkSession, base_dir: str, stored_day: str = "202
     days = [before + dt.timedelta(days=i + 1) for i in range((last - before).days)]
     if days:
         counts = materialize(PR.daily_profile(scan_days(_ad_log(spark, base_dir), days[0], last)), "daily_counts")
-        profile_store.write_snapshots(PR.decayed_weights(counts, days, rate, ttl, state, before), snapshots)
+        profile_store.write_snapshots(PR.profiles_as_of(counts, days, rate, ttl, state, before), snapshots)
         append_bookkeeping(spark, book, [(task, f"{day:%Y%m%d}", "done", None) for day in days])
     return (profile_store.read_snapshot_rows(spark, snapshots, last) if days or done else state).select(
         F.lit(last).alias("as_of"), *PR.FLAT_COLUMNS[1:])

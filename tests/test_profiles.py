@@ -189,6 +189,18 @@ def test_many_days_from_a_stored_state_equal_daily_steps(spark):
     assert_same_rows(spark_rows(got), [tuple(r) for r in want])
 
 
+def _exchanges_after_days_are_spread(df):
+    """The exchanges in the plan above the first row generator, to which each day adds rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan[:plan.index("Generate explode")].count("Exchange")
+
+
+def test_profiles_of_many_days_are_not_exchanged(spark):
+    counts = spark.createDataFrame([(D0, "a", "imp", None, None, 3)], COUNT_SCHEMA)
+    days = [D0 + dt.timedelta(days=i) for i in range(9)]
+    assert _exchanges_after_days_are_spread(PR.profiles_as_of(counts, days)) == 0
+
+
 def test_event_counts_combine_into_one_record(spark):
     counts = [(D0, "a", "imp", None, None, 3), (D0, "a", "imp", "osv", "x", 2), (D0, "a", "imp", "osv", "y", 1),
               (D0, "a", "clk", None, None, 1), (D0, "b", "clk", None, None, 2)]
