@@ -201,6 +201,22 @@ def test_profiles_of_many_days_are_not_exchanged(spark):
     assert _exchanges_after_days_are_spread(PR.profiles_as_of(counts, days)) == 0
 
 
+def test_stored_lines_of_many_days_equal_the_profiles(spark, tmp_path):
+    before = D0 - dt.timedelta(days=1)
+    start = spark.createDataFrame(
+        [(before, who, ev, dim, value, weight, seen) for who, seen in (("a", before), ("unknown", None))
+         for ev, dim, value, weight in (("imp", None, None, 5.0), ("imp", "os", 'x"\\é', 2.0), ("clk", None, None, 0.0))],
+        "as_of date, deviceid string, event string, dim string, value string, weight double, last_active date")
+    counts = spark.createDataFrame(
+        [(D0 + dt.timedelta(days=n), who, "imp", dim, value, 1) for who, n in (("a", 1), ("b", 0), ("b", 2))
+         for dim, value in ((None, None), ("os", "y"), ("cid", "_"))], COUNT_SCHEMA)
+    days = [D0 + dt.timedelta(days=i) for i in range(5)]
+    lines = PR.span_lines(PR.profile_spans(counts, days, 0.5, 2, start, before), days, 0.5)
+    profile_store.write_lines(lines, str(tmp_path))
+    want = PR.profiles_as_of(counts, days, 0.5, 2, start, before)
+    assert_same_rows(spark_rows(profile_store.read_snapshot_rows(spark, str(tmp_path))), spark_rows(want))
+
+
 def test_event_counts_combine_into_one_record(spark):
     counts = [(D0, "a", "imp", None, None, 3), (D0, "a", "imp", "osv", "x", 2), (D0, "a", "imp", "osv", "y", 1),
               (D0, "a", "clk", None, None, 1), (D0, "b", "clk", None, None, 2)]
