@@ -19,8 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Large-star and small-star steps alternate: each links a node's neighbours
     to the smallest one, so the number of steps grows with the logarithm of a
     component's size, not with its diameter.  A step is one aggregation and
-    one join; a hub's neighbours are never gathered into one row.  Each step
-    is written to the shared checkpoint folder.
+    one join; a hub's neighbours are never gathered into one row.  Both sides of
+    a join grow with the edges, so none is broadcast.  Each step is written to
+    the shared checkpoint folder.
     """
     edges = materialize(
         edges.where("src <> dst")
@@ -39,7 +40,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = edges.union(edges.select("root", "node")).toDF("at", "other")
     least = both.groupBy("at").agg(F.min("other").alias("low"))
-    return (both.join(least.select("at", F.least("at", "low").alias("low")), "at")
+    return (both.join(least.select("at", F.least("at", "low").alias("low")).hint("merge"), "at")
             .where("other > at").select(F.col("other").alias("node"), F.col("low").alias("root"))
             .distinct())
 
@@ -47,6 +48,6 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("low"))
-    moved = (edges.join(least, "node").where("root > low")
+    moved = (edges.join(least.hint("merge"), "node").where("root > low")
              .select(F.col("root").alias("node"), F.col("low").alias("root")))
     return moved.union(least.select("node", "low")).distinct()

@@ -163,7 +163,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4, part_rows: int = PAR
     shared = (rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     parts = F.ceil(F.col("size") / F.lit(part_rows)).cast("long")
     own = F.pmod(F.xxhash64("bits"), F.col("parts"))
-    cells = (rows.join(shared, "bucket").withColumn("parts", parts).withColumn("own", own)
+    cells = (rows.join(shared.hint("merge"), "bucket").withColumn("parts", parts).withColumn("own", own)
              .select("bucket", "own", F.explode(F.sequence(F.lit(0).cast("long"),
                                                            F.col("parts") - 1)).alias("other"), "bits")
              .select("bucket", F.least("own", "other").alias("low"),
@@ -208,9 +208,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
         fingerprints(docs, shingle_words, id_col, text_col).toDF("id", "bits"), "fingerprints")
     distinct = materialize(prints.groupBy("bits").agg(F.min("id").alias("first")), "fingerprints")
     roots = connected_components(fingerprint_links(distinct, max_bits))
-    rooted = (distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left")
+    # All tables here grow with the different texts: none is broadcast.
+    rooted = (distinct.join(roots.withColumnRenamed("node", "bits").hint("merge"), "bits", "left")
               .select("bits", "first", F.coalesce("root", "bits").alias("root")))
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return (prints.join(rooted.join(named, "root").select("bits", "component_id"), "bits")
+    placed = rooted.join(named.hint("merge"), "root").select("bits", "component_id")
+    return (prints.join(placed.hint("merge"), "bits")
             .select(F.col("id").alias(id_col),
                     F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"))

@@ -41,6 +41,19 @@ def plain_components(prints: dict[int, int]) -> dict[int, int]:
     return root
 
 
+def test_tables_of_fingerprints_are_not_broadcast(table):
+    docs = table([(1, "one text", "x"), (2, "another", "x")], DOCS)
+    plan = simhash.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_tables_of_links_are_not_broadcast(spark):
+    links = spark.createDataFrame([(2, 1), (3, 1)], "node long, root long")
+    for step in (components._large_star, components._small_star):
+        plan = step(links)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_match_all_pairs(table):
     base = prose(1, 400)
     texts = [None, "", " \t\n", "One", "ONE", "É one two", base, base, base.upper(), prose(2, 60), *(
