@@ -201,6 +201,16 @@ def test_profiles_of_many_days_are_not_exchanged(spark):
     assert _exchanges_after_days_are_spread(PR.profiles_as_of(counts, days)) == 0
 
 
+def test_histories_of_devices_are_not_broadcast(spark, tmp_path):
+    """Small tables too: how well they compress says little of their size in memory."""
+    spark.createDataFrame([(D0, "a", "imp", None, None, 3)], COUNT_SCHEMA).write.parquet(str(tmp_path / "counts"))
+    spark.createDataFrame([(D0, "a", "imp", None, None, 5.0, D0)], FLAT_SCHEMA).write.parquet(str(tmp_path / "state"))
+    counts, state = spark.read.parquet(str(tmp_path / "counts")), spark.read.parquet(str(tmp_path / "state"))
+    for start in ((), (0.5, 2, state, D0)):
+        plan = PR.profile_spans(counts, [D0], *start)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_stored_lines_of_many_days_equal_the_profiles(spark, tmp_path):
     before = D0 - dt.timedelta(days=1)
     start = spark.createDataFrame(
