@@ -242,3 +242,11 @@ def test_defaults_and_masks_of_missing_profiles(spark):
     filled = PR.fill_profile_defaults(rows, k=2)
     got = filled.select("u_imp_cnt_d90", "u_cid_imp_cnt_d90", PR.padding_mask(F.col("u_cid_imp_cnt_d90"))).collect()
     assert [tuple(r) for r in got] == [("3", ["a_1", "_"], [1.0, 0.0]), ("1", ["_", "_"], [0.0, 0.0])]
+
+
+def test_padding_is_stored_and_not_built_for_each_sample(spark):
+    """Arrays are copied as a whole from a stored row; built item by item, they took most of the time."""
+    rows = spark.createDataFrame([(None,)], "u_cid_imp_cnt_d90 array<string>")
+    filled = PR.fill_profile_defaults(rows, k=3)
+    assert filled.first()[0] == ["_", "_", "_"]
+    assert "[_,_,_]" not in filled._jdf.queryExecution().optimizedPlan().toString()
