@@ -56,3 +56,11 @@ def test_stats_zero_without_history(spark):
                                   "rolling_cross_ctr", "rolling_stats"])
 def test_matches_reference_sql(spark, sf0001, name):
     check_against_sql(getattr(P, name)(spark, sf0001), sf0001, getattr(P, f"{name.upper()}_SQL"))
+
+
+def test_cross_ratios_beside_their_counts(spark):
+    keys = ["day", "entity_type", "entity", "dim", "value"]
+    counts = spark.createDataFrame([("d", "user", "u", "hour", "1", 4, 1), ("d", "user", "u", "hour", "2", 0, 0)],
+                                   [*keys, "imp_cnt_1d", "clk_cnt_1d"])
+    got = R.rolling_cross_ctr(counts, (1,), keep_counts=True).select("value", "imp_cnt_1d", "clk_cnt_1d", "clk_div_imp_cnt_1d")
+    assert sorted(map(tuple, got.collect())) == [("1", 4, 1, 0.25), ("2", 0, 0, 0.0)]
