@@ -17,9 +17,12 @@ from ctrkit.sources.tables import read_table
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not listed; rows without an id stay."""
-    return docs.join(materialize(rejected.select("doc_id").distinct(), "rejected_ids"), "doc_id",
-                     "left_anti").select(docs.columns)
+    """The documents whose id is not listed; rows without an id stay.
+
+    The list grows with the documents, so it is never gathered for a broadcast.
+    """
+    ids = materialize(rejected.select("doc_id").distinct(), "rejected_ids")
+    return docs.join(ids.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

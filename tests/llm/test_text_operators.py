@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ctrkit.llm import cleaning, components, decontamination, packing, sharding, simhash
 
 DOCS = "doc_id long, text string, source string"
@@ -54,6 +55,14 @@ def test_tables_of_links_are_not_broadcast(spark):
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_rejected_ids_are_not_broadcast(spark, table, rows):
+    docs = table([(1, "one text", "x"), (2, "another", "x"), (3, "one text", "y"), (None, "one text", "z")], DOCS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert rows(kept) == [(1, "one text", "x"), (2, "another", "x"), (None, "one text", "z")]
+
+
 def test_near_duplicates_match_all_pairs(table):
     base = prose(1, 400)
     texts = [None, "", " \t\n", "One", "ONE", "É one two", base, base, base.upper(), prose(2, 60), *(
