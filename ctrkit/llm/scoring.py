@@ -78,8 +78,7 @@ class Model(NamedTuple):
 
     ranks: bytes
     weights: attention.Weights
-    classes: np.ndarray  # of each subword id
-    rare: np.ndarray  # natural log of an id's share of its class
+    numbers: np.ndarray  # of each subword id in the attention model
     common: list[bytes]
     counts: np.ndarray  # of common words in all texts
     chances: np.ndarray  # of common words by language
@@ -99,8 +98,8 @@ class TextScorer:
 
     def forget(self) -> None:
         self.known = {END: 0}
-        self.pieces = [np.array([attention.END], np.int16).tobytes()]
-        self.sizes, self.rare, self.row = np.ones(1, np.int64), np.zeros(1), np.array([self.common.get(END, -1)])
+        self.pieces = [np.array([attention.END], np.int32).tobytes()]
+        self.sizes, self.row = np.ones(1, np.int64), np.array([self.common.get(END, -1)])
 
     def learn(self, words: set[bytes]) -> None:
         new = [w for w in words if w not in self.known]
@@ -108,21 +107,20 @@ class TextScorer:
             return
         ids, starts = self.subwords.split(new)
         ends = np.append(starts[1:], len(ids))
-        raw = self.model.classes[ids].tobytes()
+        raw = self.model.numbers[ids].tobytes()
         self.known.update(zip(new, range(len(self.pieces), len(self.pieces) + len(new)), strict=True))
-        self.pieces += [raw[2 * a:2 * b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        self.pieces += [raw[4 * a:4 * b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
         self.sizes = np.append(self.sizes, ends - starts)
-        self.rare = np.append(self.rare, np.add.reduceat(self.model.rare[ids], starts))
         self.row = np.append(self.row, [self.common.get(w, -1) for w in new])
 
     def classes(self, texts: list[list[bytes]]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The number of each word of some texts, and the classes that spell each text."""
+        """The number of each word of some texts, and the subwords that spell each text."""
         if len(self.known) > REMEMBERED:
             self.forget()
         self.learn({w for words in texts for w in words})
         at = [[self.known[w] for w in words] for words in texts]
         return (np.concatenate([np.array(a) for a in at]),
-                [np.frombuffer(b"".join([self.pieces[i] for i in a]), np.int16) for a in at])
+                [np.frombuffer(b"".join([self.pieces[i] for i in a]), np.int32) for a in at])
 
     def usual_chances(self, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each common word of a text, and the weights of the languages at all other words."""
@@ -146,7 +144,6 @@ class TextScorer:
         flat, pieces = self.classes(texts)
         sizes = self.sizes[flat]
         spelled = np.add.reduceat(attention.log_chances(self.model.weights, pieces), np.cumsum(sizes) - sizes)
-        spelled = spelled + self.rare[flat]
 
         ends = np.cumsum([len(words) for words in texts])
         starts, row = np.concatenate(([0], ends[:-1])), self.row[flat]
@@ -228,18 +225,12 @@ def read_all(lessons: DataFrame, model: Model) -> Model:
                         n += learner.read(scorer.classes(texts)[1])
                         texts = []
             if n:
-                # Weighed by the ids read; the last number sums these weights.
-                flat = np.append(np.concatenate([x.ravel() for x in learner.weights]) * n, n).astype(np.float32)
-                yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([flat.tobytes()])],
+                yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([learner.shares().tobytes()])],
                                                  names=["chunk", "blob"])
 
         mine = rows.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == part)
         for row in sum_chunks(mine.mapInArrow(learned, "chunk int, blob binary")).collect():
-            flat = np.frombuffer(row["blob"], np.float32)
-            cuts = np.cumsum([x.size for x in model.weights])
-            model = model._replace(weights=attention.Weights(*(
-                x.reshape(old.shape) for x, old in zip(np.split(flat[:-1] / flat[-1], cuts[:-1]), model.weights,
-                                                       strict=True))))
+            model = model._replace(weights=attention.average(model.weights, np.frombuffer(row["blob"], np.float32)))
     return model
 
 
@@ -251,12 +242,10 @@ def fit(texts: list[bytes], counts: DataFrame, totals: np.ndarray, distinct: int
     subwords = Subwords(ranks)
     ids = [subwords.split(words_of(t)[:-1])[0] for t in texts]
     seen = count_subwords(counts, counts.sparkSession.sparkContext.broadcast(ranks), subwords.size)
-    own = np.argsort(-seen, kind="stable")[:attention.OTHER]
-    classes = np.full(subwords.size, attention.OTHER, np.int16)
-    classes[own] = np.arange(len(own))
-    rest = np.where(classes == attention.OTHER, seen + SMOOTHING, 0)
-    rare = np.where(classes == attention.OTHER, np.log(np.maximum(rest, SMOOTHING) / rest.sum()), 0)
-    weights = attention.train([classes[i] for i in ids])
+    order = np.argsort(-seen, kind="stable")
+    numbers = np.empty(subwords.size, np.int32)
+    numbers[order] = np.delete(np.arange(subwords.size + 1), attention.END)
+    weights = attention.train([numbers[i] for i in ids], np.insert(seen[order] + SMOOTHING, attention.END, 1))
 
     # Counts fall into narrow classes; the cut is the lowest class that keeps the number of words in bounds.
     size = F.floor(F.log2("n") * 16)
@@ -265,7 +254,7 @@ def fit(texts: list[bytes], counts: DataFrame, totals: np.ndarray, distinct: int
     common = counts.where(size >= (within or [sizes[0]["size"]])[-1]).toPandas().sort_values(
         ["n", "word"], ascending=[False, True])
     by_language = np.stack(common["by_language"].to_numpy()).astype(float)
-    return Model(ranks, weights, classes, rare, [bytes(w) for w in common["word"]], common["n"].to_numpy(),
+    return Model(ranks, weights, numbers, [bytes(w) for w in common["word"]], common["n"].to_numpy(),
                  language_chances(by_language, totals, distinct), (totals + 1) / (totals + 1).sum())
 
 

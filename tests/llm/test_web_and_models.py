@@ -121,6 +121,16 @@ def test_attention_scores_each_id_once_and_learns():
     assert np.allclose(attention.log_chances(weights, [changed])[:-2], alone[:len(changed) - 2], atol=1e-3)
 
 
+def test_attention_tells_rare_ids_apart():
+    size, cycle = 600, np.array([3, 500, 140, 320, 590])
+    weights = attention.train([np.resize(np.roll(cycle, i), 40 + i % 30) for i in range(100)], np.ones(size))
+    scores = attention.log_chances(weights, [np.append(np.resize(cycle, 50), attention.END)])
+    assert scores[1:-1].mean() > math.log(0.8)  # each id tells which one follows
+    asked = [np.array([cycle[1], i, attention.END]) for i in range(size)]
+    chances = np.exp(attention.log_chances(weights, asked).reshape(-1, 3)[:, 1])
+    assert chances.argmax() == cycle[2] and math.isclose(chances.sum(), 1, abs_tol=1e-3)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a public vocabulary")
 def test_text_scores_match_plain_counts(table):
     texts = {i: prose(i, 40 + i % 50) for i in range(80)} | {90: None, 91: "", 92: "ÉT É Zzz \x0b zzz", 93: " "}
