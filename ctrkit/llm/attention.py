@@ -26,7 +26,7 @@ CONTEXT, OVERLAP = 32, 8
 STRIDE = CONTEXT - OVERLAP
 TRAINING_STEPS, BATCH_WINDOWS, RATE = 400, 256, 0.01
 # The steps by which trained weights learn from more texts are smaller.
-LATER_WINDOWS, LATER_RATE = 64, 0.002
+LATER_WINDOWS, LATER_RATE = 128, 0.002
 # Windows that are scored at once, and numbers that scoring within a group holds at once.
 SCORED_WINDOWS, GROUP_CELLS = 64, 2**19
 
