@@ -16,7 +16,7 @@ import numpy as np
 LEAST_USES = 4
 # Passes end when one shortens the sequence by less than this share.
 LEAST_GAIN = 0.05
-MIX = np.uint32(2654435761), np.uint32(2246822519)
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -46,6 +46,18 @@ class Grammar:
             symbols = longer
         return symbols
 
+    def whole(self) -> np.ndarray:
+        """All ids; every rule is expanded once and then copied."""
+        ends = self.body_ends()
+        sizes = np.diff(ends, prepend=0)
+        rules = self.expand(np.arange(self.first, self.first + len(self.rules), dtype=self.body.dtype))
+        starts, large = np.arange(len(self.body)), self.body >= self.first
+        lengths = self.lengths.astype(np.int64)
+        starts[large] = (np.cumsum(lengths) - lengths)[self.body[large] - self.first] + len(self.body)
+        places = np.repeat(starts - ends + sizes, sizes)
+        places += np.arange(len(places))
+        return np.concatenate([self.body, rules])[places]
+
     def span(self, start: int, stop: int, ends: np.ndarray) -> np.ndarray:
         """The ids from ``start`` up to ``stop``; only the symbols that cover them are expanded."""
         if start >= stop:
@@ -80,14 +92,15 @@ def _frequent_pairs(body: np.ndarray, bits: int, most: int) -> tuple[np.ndarray,
     Pairs are counted in a hash table that has room for one pair a slot.  A
     pair that finds its slot taken is left for a later pass.
     """
-    left, right = body[:-1], body[1:]
-    slot = ((left * MIX[0]) ^ (right * MIX[1])) >> np.uint32(32 - bits)
-    owner = np.zeros(1 << bits, np.int32)
-    owner[slot] = np.arange(len(slot), dtype=np.int32)
-    own = owner[slot]
-    counted = (left == left[own]) & (right == right[own])
-    uses = np.bincount(slot[counted], minlength=1 << bits).astype(np.int32)[slot]
-    uses[~counted] = 0
+    pair = body[:-1].astype(np.uint64)
+    pair <<= np.uint64(32)
+    pair |= body[1:]
+    slot = ((pair * MIX) >> np.uint64(64 - bits)).view(np.int64)
+    owner = np.zeros(1 << bits, np.uint64)
+    owner[slot] = pair
+    counted = owner.take(slot) == pair
+    uses = np.bincount(slot[counted], minlength=1 << bits).astype(np.int32).take(slot)
+    uses *= counted
     places = np.flatnonzero(_without_overlaps(uses))
 
     slots = slot[places]
@@ -97,11 +110,12 @@ def _frequent_pairs(body: np.ndarray, bits: int, most: int) -> tuple[np.ndarray,
         chosen = np.sort(chosen[np.argsort(-replaced[chosen], kind="stable")[:most]])
     if not len(chosen):
         return None
-    number = np.full(1 << bits, -1, np.int64)
+    number = np.full(1 << bits, -1, np.int32)
     number[chosen] = np.arange(len(chosen))
-    numbers = number[slots]
-    pairs = np.stack([left[owner[chosen]], right[owner[chosen]]], axis=1)
-    return places[numbers >= 0], numbers[numbers >= 0].astype(np.uint32), pairs
+    numbers = number.take(slots)
+    kept = numbers >= 0
+    pairs = np.stack([owner[chosen] >> np.uint64(32), owner[chosen] & np.uint64(2**32 - 1)], axis=1).astype(np.uint32)
+    return places[kept], numbers[kept].astype(np.uint32), pairs
 
 
 def _without_overlaps(uses: np.ndarray) -> np.ndarray:

@@ -14,10 +14,12 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,16 +27,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from ctrkit.llm.grammar import Grammar, compress
+from ctrkit.llm.ragged import join_pieces
 
 BLOCK_TOKENS = 1_000_000
-# Documents encoded together, so that new words go to the tokenizer in one call.
-ENCODED_TOGETHER = 500
-# Distinct words remembered by a worker process; beyond it, it starts afresh.
+# Characters of documents encoded together, so that a word they share is looked up once.
+CHARS_TOGETHER = 2_000_000
+# Distinct words remembered by a worker process; beyond it, it forgets those not met for long.
 KNOWN_WORDS = 1_000_000
 # New words that go through the tokenizer as one text.
-WORDS_TOGETHER = 8
+WORDS_TOGETHER = 64
 # A space between white space, or at the end after white space: no word boundary for the tokenizer.
-JOINED_SPACES = re.compile(r"\s (?:\s|$)")
+JOINED_SPACES = re.compile(r" (?=\s|$)(?<=\s )")
 # Symbols take two bytes if that leaves room for enough rules beside the vocabulary, else four.
 SHORT_VOCABULARY = 56_000
 MOST_SYMBOLS = {2: 2**16, 4: 2**20}
@@ -55,6 +58,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         # Ids whose text starts with a space, which byte-level vocabularies write as this letter.
         self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
@@ -80,18 +84,26 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """As ``direct``, by words."""
-        simple = [not JOINED_SPACES.search(text) for text in texts]
-        heads, words = [], []
-        for text, by_words in zip(texts, simple, strict=True):
-            head, *rest = text.split(" ") if by_words else [text]
-            heads.append(head)
-            words.append(rest)
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        known = self.known
-        self.learn(list(set().union(*words).difference(known)))
-        return [head + b"".join(map(known.__getitem__, rest))
-                for head, rest in zip(self.direct(heads), words, strict=True)]
+        parts = [(text, None, None) if JOINED_SPACES.search(text) else text.partition(" ") for text in texts]
+        heads = [head for head, _, _ in parts]
+        # Equal words are found in Arrow, so that only distinct ones are looked up here.
+        split = pc.split_pattern(pa.array([rest if space else None for _, space, rest in parts], pa.large_string()), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > KNOWN_WORDS // 2:
+            self.older, self.known = self.known, {}
+        pieces = list(map(self.known.get, distinct))
+        new = [i for i, piece in enumerate(pieces) if piece is None]
+        self.known.update({distinct[i]: self.older[distinct[i]] for i in new if distinct[i] in self.older})
+        self.learn([distinct[i] for i in new if distinct[i] not in self.known])
+        for i in new:
+            pieces[i] = self.known[distinct[i]]
+        lengths = pc.list_value_length(split).fill_null(0).to_numpy()
+        stops = np.cumsum(lengths)
+        order = np.insert(words.indices.to_numpy() + len(heads), stops - lengths, np.arange(len(heads)))
+        tokens, ends = join_pieces(self.direct(heads) + pieces, order, np.uint32)
+        ends = [0, *ends[stops + np.arange(len(heads))].tolist()]
+        return [tokens[a:b].tobytes() for a, b in pairwise(ends)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -100,15 +112,15 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
-def _together(batches: Iterable[pa.RecordBatch], most_chars: int) -> Iterator[tuple[list, list[str]]]:
+def _together(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
     """Ids and texts of a stream of rows, as many at a time as are encoded together."""
     ids, texts, size = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
             ids.append(doc_id)
             texts.append(text)
-            size += len(text)
-            if len(ids) >= ENCODED_TOGETHER or size >= most_chars:
+            size += len(text) + 1
+            if size >= CHARS_TOGETHER:
                 yield ids, texts
                 ids, texts, size = [], [], 0
     if ids:
@@ -120,14 +132,14 @@ def _blocks(batches: Iterable[pa.RecordBatch], encoder: WordEncoder, end_id: int
     """Document ids and their encoded texts, cut into blocks of whole documents."""
     end = array("I", [end_id]).tobytes()
     ids, encoded, held = [], [], 0
-    for some_ids, texts in _together(batches, block_tokens):
-        found = [tokens + end for tokens in encoder.encode(texts)]
-        ids += some_ids
-        encoded += found
-        held += sum(map(len, found)) // 4
-        if held >= block_tokens:
-            yield ids, encoded
-            ids, encoded, held = [], [], 0
+    for some_ids, texts in _together(batches):
+        for doc_id, tokens in zip(some_ids, encoder.encode(texts), strict=True):
+            ids.append(doc_id)
+            encoded.append(tokens + end)
+            held += len(tokens) // 4 + 1
+            if held >= block_tokens:
+                yield ids, encoded
+                ids, encoded, held = [], [], 0
     if ids:
         yield ids, encoded
 
@@ -140,8 +152,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, i
     driver.  Special tokens are not added.  A null text counts as empty.
     Documents follow each other by id, nulls first; rows that repeat an id are
     all kept, in the order of a hash of their text.  A document is never split
-    over blocks, so a block may exceed ``block_tokens`` by the last documents
-    taken in.  Other columns are not read.
+    over blocks, so a block may exceed ``block_tokens`` by its last document.
+    Other columns are not read.
     """
     tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
     id_type = docs.select(id_col).schema[0].dataType
@@ -208,7 +220,7 @@ def _decoded(row: pa.RecordBatch, wanted: frozenset | None) -> pa.RecordBatch:
     ids, sizes = row["ids"].flatten(), row["sizes"].flatten().to_numpy()
     stops = np.cumsum(sizes)
     if wanted is None:
-        data = grammar.expand(grammar.body).astype("<u4").tobytes()
+        data = grammar.whole().astype("<u4").tobytes()
         tokens = [data[4 * (b - n):4 * b] for b, n in zip(stops.tolist(), sizes.tolist(), strict=True)]
     else:
         keep = np.flatnonzero([i in wanted for i in ids.to_pylist()])

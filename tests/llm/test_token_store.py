@@ -21,7 +21,7 @@ END = 2
 @given(st.lists(st.integers(0, 4), max_size=200), st.data())
 def test_grammar_gives_back_every_span(ids, data):
     found = compress(np.array(ids, np.uint32), 5, 40)
-    assert found.expand(found.body).tolist() == ids
+    assert found.expand(found.body).tolist() == found.whole().tolist() == ids
     start, stop = sorted(data.draw(st.tuples(*[st.integers(0, len(ids))] * 2)))
     assert found.span(start, stop, found.body_ends()).tolist() == ids[start:stop]
 
@@ -70,6 +70,24 @@ def test_reading_single_documents(spark, stored):
     assert sorted(_ids(got), key=repr) == sorted([row for row in want if row[0] in (9, 1, 3)], key=repr)
 
 
+def test_words_in_use_are_never_encoded_again(monkeypatch):
+    monkeypatch.setattr(token_store, "KNOWN_WORDS", 20)
+    encoder, learned = token_store.WordEncoder(open(TOKENIZER, encoding="utf-8").read()), []
+    learn = encoder.learn
+    monkeypatch.setattr(encoder, "learn", lambda words: learned.extend(words) or learn(words))
+    texts = [f"always the same and word{i}" for i in range(100)]
+    assert [encoder.encode([text])[0] for text in texts] == encoder.direct(texts)
+    assert len(learned) == len(set(learned)) == 103 and len(encoder.known) + len(encoder.older) < 25
+
+
+def test_blocks_end_with_the_document_that_fills_them(table, spark, tmp_path):
+    docs = table([(i, "one two three four") for i in range(400)], "doc_id long, text string")
+    token_store.write_tokens(docs, str(tmp_path / "tokens"), TOKENIZER, END, block_tokens=10)
+    blocks = spark.read.parquet(str(tmp_path / "tokens")).collect()
+    assert sum(len(b.sizes) for b in blocks) == 400
+    assert all(b.n_tokens - b.sizes[-1] < 10 for b in blocks)
+
+
 def test_empty_table(table, spark, tmp_path):
     token_store.write_tokens(table([], "doc_id string, text string"), str(tmp_path / "none"), TOKENIZER, END)
     assert token_store.read_tokens(spark, str(tmp_path / "none")).collect() == []
